@@ -24,7 +24,7 @@ _ASCII_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 @lru_cache(maxsize=1)
-def _digit_table() -> tuple[str, str]:
+def decimal_digit_table() -> tuple[str, str]:
     """Every non-ASCII Unicode decimal digit and the ASCII digit of its value."""
     source, target = [], []
     for code in range(0x80, sys.maxunicode + 1):
@@ -41,7 +41,7 @@ def _col(value: str | Column) -> Column:
 
 def ascii_digits(text: str | Column) -> Column:
     """Replace every Unicode decimal digit by the ASCII digit of equal value."""
-    source, target = _digit_table()
+    source, target = decimal_digit_table()
     return F.translate(_col(text), source, target)
 
 

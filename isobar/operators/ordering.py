@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from isobar.functions.text import hash_bucket
 
-# Row index inside its partition, from the id Spark gives each row
-# (partition index in the upper 31 bits, row index in the lower 33).
-_ROW_IN_PARTITION = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+
+def _row_in_partition() -> Column:
+    """Row index inside its partition, from the id Spark gives each row
+    (partition index in the upper 31 bits, row index in the lower 33)."""
+    return F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
 
 
 def first_per_group(df: DataFrame, group: str | list[str], order: list[Column]) -> DataFrame:
@@ -35,7 +37,7 @@ def with_partition_position(df: DataFrame, partition: str = "partition", positio
     return df.withColumns(
         {
             partition: F.spark_partition_id(),
-            position: _ROW_IN_PARTITION + F.lit(1),
+            position: _row_in_partition() + F.lit(1),
         }
     )
 
@@ -49,7 +51,7 @@ def with_global_position(ordered: DataFrame, position: str = "position") -> Data
     partition, are joined back as a broadcast whose size is the partition
     count, not the data.
     """
-    tagged = ordered.withColumns({"_part": F.spark_partition_id(), "_row": _ROW_IN_PARTITION})
+    tagged = ordered.withColumns({"_part": F.spark_partition_id(), "_row": _row_in_partition()})
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",

@@ -89,3 +89,13 @@ def recompress_text(spark: SparkSession, source: str, output: str, codec: str, r
 
 def whole_files(spark: SparkSession, paths: str, relative_to: str | None = None) -> DataFrame:
     return read_whole_files(spark, paths, relative_to=relative_to)
+
+
+# Reference SQL (DuckDB over the input tables) for the jobs above.
+PACK_SMALL_FILES_SQL = """
+SELECT path, content FROM small_files
+WHERE NOT regexp_matches(regexp_extract(path, '[^/]*$'), '^[_.]')"""
+
+LIST_FILES_EXCLUDING_PATTERN_SQL = """
+SELECT path, CAST(octet_length(content) AS BIGINT) AS size FROM small_files
+WHERE regexp_full_match(path, 'inbox/[^/]*/notes/[^/]*') AND NOT regexp_full_match(path, '.*\\.gz')"""

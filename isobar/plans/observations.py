@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from isobar import workspace
+from isobar.plans import sql_fragments as sql
 from isobar.operators import ordering, records
 from isobar.sinks.text import write_delimited, write_lines
 from isobar.sources import tables
@@ -103,3 +104,49 @@ def sort_lines_by_offset(lines: DataFrame, output: str) -> DataFrame:
 def lines_ordered_by_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = workspace.new_output_dir(spark, "lines-by-offset")
     return sort_lines_by_offset(tables.observation_lines(spark, tables_dir), out)
+
+
+# Reference SQL (DuckDB over the input tables) for the jobs above.
+PARSE_OBSERVATIONS_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT station_id, year, temperature, quality, value FROM obs"""
+
+PARSE_OBSERVATIONS_LENIENT_SIGN_SQL = """
+WITH lenient AS (
+    SELECT value,
+           CASE WHEN regexp_full_match(substring(value, 16, 4), '[0-9]{4}')
+                THEN CAST(substring(value, 16, 4) AS INTEGER) END AS year,
+           CASE WHEN length(value) < 93 THEN NULL
+                WHEN substring(value, 88, 1) = '+' AND regexp_full_match(substring(value, 89, 4), '[+-]?[0-9]+')
+                THEN CAST(substring(value, 89, 4) AS INTEGER)
+                WHEN substring(value, 88, 1) <> '+' AND regexp_full_match(substring(value, 88, 5), '[+-]?[0-9]+')
+                THEN CAST(substring(value, 88, 5) AS INTEGER) END AS temperature,
+           substring(value, 93, 1) AS quality
+    FROM observation_lines
+)
+SELECT year, temperature, quality,
+       (year IS NOT NULL AND temperature IS NOT NULL AND temperature <> 9999
+        AND quality IN ('0', '1', '4', '5', '9')) AS valid,
+       value
+FROM lenient"""
+
+CLASSIFY_OBSERVATIONS_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT value, temperature, quality, status FROM obs"""
+
+FILTER_VALID_OBSERVATIONS_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT station_id, year, temperature, quality, value FROM obs WHERE valid"""
+
+FLAG_SUSPECT_READINGS_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT station_id, year, temperature, value, temperature > 200 AS suspect FROM obs WHERE valid"""
+
+OBSERVATION_TIMES_SQL = """
+SELECT value,
+       CASE WHEN regexp_full_match(substring(value, 16, 12), '[0-9]{12}')
+            THEN try_strptime(substring(value, 16, 12), '%Y%m%d%H%M') END AS observed_at
+FROM observation_lines"""
+
+QUARANTINE_MALFORMED_LINES_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT source_file, line_offset, value, received_at,
+       CASE WHEN length(value) < 93 THEN 'short_line'
+            WHEN year IS NULL THEN 'bad_year'
+            ELSE 'bad_temperature' END AS reason
+FROM obs WHERE temperature IS NULL OR year IS NULL"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isobar import workspace
 from isobar.operators import ordering
 from isobar.operators import pairs as ops
+from isobar.functions.pairs import decimal_digit_table
 from isobar.sinks.text import write_delimited
 from isobar.sources import tables
 from isobar.sources.text import read_delimited
@@ -41,3 +42,25 @@ def secondary_sort_pairs(spark: SparkSession, tables_dir: str, partitions: int =
     parsed = ops.parse_int_pairs(tables.pair_lines(spark, tables_dir)).where("ok").select("first", "second")
     placed = ordering.with_partition_position(ordering.secondary_sort(parsed, partitions))
     return placed.select("partition", "position", "first", "second")
+
+
+def _int32_sql(field: str) -> str:
+    """DuckDB expression: the field as a 32-bit integer, or NULL."""
+    source, target = decimal_digit_table()
+    digits = f"translate({field}, '{source}', '{target}')"
+    wide = f"CASE WHEN regexp_full_match({digits}, '[+-]?[0-9]+') THEN TRY_CAST({digits} AS HUGEINT) END"
+    return f"CASE WHEN {wide} BETWEEN -2147483648 AND 2147483647 THEN CAST({wide} AS INTEGER) END"
+
+
+# Reference SQL (DuckDB over the input tables) for the jobs above.
+PARSE_INT_PAIRS_SQL = f"""
+WITH fields AS (
+    SELECT source_file, line_offset,
+           {_int32_sql("split_part(value, chr(9), 1)")} AS first,
+           {_int32_sql("split_part(value, chr(9), 2)")} AS second
+    FROM pair_lines
+)
+SELECT source_file, line_offset, first, second, (first IS NOT NULL AND second IS NOT NULL) AS ok FROM fields"""
+
+MAX_SECOND_PER_FIRST_SQL = f"""
+SELECT first, max(second) AS second FROM ({PARSE_INT_PAIRS_SQL}) WHERE ok GROUP BY first"""

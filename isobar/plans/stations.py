@@ -10,6 +10,7 @@ from isobar.functions import stations as st
 from isobar.operators import joins, metrics, ordering, records
 from isobar.operators import stations as ops
 from isobar.sinks.text import write_delimited
+from isobar.plans import sql_fragments as sql
 from isobar.sources import tables
 from isobar.sources.text import LINE_SCHEMA
 
@@ -108,10 +109,15 @@ def max_temperature_by_station_name(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def hottest_station_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per year, one line holding the year's hottest valid reading, with its station's name."""
+    """Per year, one line holding the year's hottest valid reading, with its station's name.
+
+    Ties go to the smallest station id, then the smallest line, so reruns agree.
+    """
     valid = records.filter_valid(records.parse_observations(tables.observation_lines(spark, tables_dir)))
     hottest = ordering.first_per_group(
-        valid.select("year", "temperature", "station_id", "value"), "year", [F.col("temperature").desc()]
+        valid.select("year", "temperature", "station_id", "value"),
+        "year",
+        [F.col("temperature").desc(), F.col("station_id"), F.col("value")],
     )
     named = joins.join_station_names(hottest, station_table(spark, tables_dir), how="left")
     return named.select("year", "temperature", "station_id", st.display_name("station_name", "station_id").alias("station_name"), "value")
@@ -129,3 +135,60 @@ def union_tagged_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     stations = ops.parse_stations(tables.station_lines(spark, tables_dir))
     observations = joins.observation_station_ids(tables.observation_lines(spark, tables_dir))
     return joins.union_tagged_sources(stations, observations)
+
+
+# Reference SQL (DuckDB over the input tables) for the jobs above.
+PARSE_STATIONS_SQL = "WITH" + sql.STATIONS_CTE + """
+SELECT station_id, station_name, source_file, line_offset FROM station_rows"""
+
+DEDUPE_STATIONS_SQL = "WITH" + sql.STATIONS_CTE + """
+SELECT station_id, station_name, source_file, line_offset FROM stations"""
+
+DUPLICATE_STATION_IDS_SQL = "WITH" + sql.STATIONS_CTE + """
+SELECT station_id, count(*) AS line_count, count(DISTINCT station_name) AS name_count
+FROM station_rows GROUP BY station_id HAVING count(*) >= 2"""
+
+UPSERT_STATION_NAMES_SQL = "WITH" + sql.STATIONS_CTE + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY station_id, source_file LIKE '%stations-3.txt'
+                                 ORDER BY source_file DESC, line_offset DESC) AS rn,
+           source_file LIKE '%stations-3.txt' AS is_update
+    FROM station_rows
+)
+SELECT station_id, station_name, source_file, line_offset FROM ranked
+WHERE rn = 1 AND (is_update OR station_id NOT IN (SELECT station_id FROM ranked WHERE is_update))"""
+
+WRITE_DELIMITED_TEXT_SQL = "WITH" + sql.STATIONS_CTE + """
+SELECT station_id || chr(9) || station_name AS line FROM stations"""
+
+JOIN_RECORDS_WITH_STATION_NAMES_SQL = "WITH" + sql.STATIONS_CTE + "," + sql.OBSERVATION_STATIONS_CTE + """
+SELECT o.station_id, s.station_name, o.value FROM obs_stations o JOIN stations s USING (station_id)"""
+
+LOOKUP_STATION_NAMES_SQL = "WITH" + sql.STATIONS_CTE + "," + sql.OBSERVATION_STATIONS_CTE + """
+SELECT station_id, """ + sql.DISPLAY_NAME + """ AS station_name
+FROM (SELECT DISTINCT station_id FROM obs_stations) o LEFT JOIN stations s USING (station_id)"""
+
+MAX_TEMPERATURE_BY_STATION_NAME_SQL = "WITH" + sql.STATIONS_CTE + "," + sql.OBSERVATIONS_CTE + """
+SELECT station_id, """ + sql.DISPLAY_NAME + """ AS station_name, max_temperature
+FROM (SELECT station_id, max(temperature) AS max_temperature FROM obs WHERE valid GROUP BY station_id) m
+LEFT JOIN stations s USING (station_id)"""
+
+HOTTEST_STATION_PER_YEAR_SQL = "WITH" + sql.STATIONS_CTE + "," + sql.OBSERVATIONS_CTE + """,
+hottest AS (
+    SELECT year, temperature, station_id, value
+    FROM (SELECT *, row_number() OVER (PARTITION BY year ORDER BY temperature DESC, station_id, value) AS rn
+          FROM obs WHERE valid)
+    WHERE rn = 1
+)
+SELECT year, temperature, station_id, """ + sql.DISPLAY_NAME + """ AS station_name, value
+FROM hottest LEFT JOIN stations s USING (station_id)"""
+
+OBSERVATIONS_WITHOUT_STATION_SQL = "WITH" + sql.STATIONS_CTE + "," + sql.OBSERVATION_STATIONS_CTE + """
+SELECT station_id, count(*) AS line_count FROM obs_stations
+WHERE station_id NOT IN (SELECT station_id FROM station_rows)
+GROUP BY station_id"""
+
+UNION_TAGGED_SOURCES_SQL = "WITH" + sql.STATIONS_CTE + "," + sql.OBSERVATION_STATIONS_CTE + """
+SELECT station_id, '0' AS tag, station_name AS payload FROM station_rows
+UNION ALL
+SELECT station_id, '1' AS tag, value AS payload FROM obs_stations"""

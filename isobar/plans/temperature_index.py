@@ -27,6 +27,7 @@ from isobar.functions import observations as obs
 from isobar.functions.text import bucket_of, hash_bucket
 from isobar.operators import ordering, records
 from isobar.sinks.containers import write_container
+from isobar.plans import sql_fragments as sql
 from isobar.sources import tables
 from isobar.sources.containers import read_container
 
@@ -217,3 +218,29 @@ def temperature_bucket_sizes(spark: SparkSession, tables_dir: str, buckets: int
         F.coalesce("line_count", F.lit(0)).alias("line_count"),
         F.coalesce("key_count", F.lit(0)).alias("key_count"),
     )
+
+
+# Reference SQL (DuckDB over the input tables) for the jobs whose rows are fixed.
+KEY_LINES_BY_TEMPERATURE_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT temperature, value FROM obs WHERE valid"""
+
+READ_KEY_VALUE_CONTAINER_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT temperature AS key, value FROM obs WHERE valid"""
+
+INDEX_LINES_BY_TEMPERATURE_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT CAST((temperature & 2147483647) % 4 AS INTEGER) AS bucket, temperature, value FROM obs WHERE valid"""
+
+LOOKUP_LINES_BY_TEMPERATURE_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT station_id, year FROM obs WHERE valid AND temperature = -11"""
+
+LOOKUP_PROBE_TEMPERATURES_SQL = "WITH" + sql.OBSERVATIONS_CTE + """,
+counts AS (SELECT temperature, count(*) AS n FROM obs WHERE valid GROUP BY temperature)
+SELECT p.probe_id, p.temperature,
+       CASE WHEN p.temperature IS NOT NULL THEN coalesce(c.n, 0) END AS match_count
+FROM temperature_probes p LEFT JOIN counts c ON c.temperature = p.temperature"""
+
+TEMPERATURE_BUCKET_SIZES_SQL = "WITH" + sql.OBSERVATIONS_CTE + """,
+keyed AS (SELECT CAST((temperature & 2147483647) % 4 AS INTEGER) AS bucket, temperature FROM obs WHERE valid)
+SELECT CAST(b.bucket AS INTEGER) AS bucket, count(k.temperature) AS line_count, count(DISTINCT k.temperature) AS key_count
+FROM range(4) b(bucket) LEFT JOIN keyed k ON k.bucket = b.bucket
+GROUP BY b.bucket"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from isobar import workspace
+from isobar.plans import sql_fragments as sql
 from isobar.operators import metrics, ordering, records
 from isobar.sinks.folders import replace_output
 from isobar.sinks.text import write_delimited
@@ -141,3 +142,36 @@ def merge_yearly_max_increment(spark: SparkSession, tables_dir: str, cutoff: str
     yearly_max(lines.where(before)).write.parquet(f"{base}/v0")
     merge_increment(spark, f"{base}/v0", lines.where(~before)).write.parquet(f"{base}/v1")
     return spark.read.parquet(f"{base}/v1")
+
+
+# Reference SQL (DuckDB over the input tables) for the jobs above.
+MAX_TEMPERATURE_BY_YEAR_SQL = "WITH" + sql.OBSERVATIONS_CTE + sql.YEARLY_MAX_SELECT
+
+MAX_TEMPERATURE_WITH_COUNTERS_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT 'TaskCounter' AS counter_group, 'MAP_INPUT_RECORDS' AS counter_name, count(*) AS value FROM obs
+UNION ALL SELECT 'Temperature', 'MALFORMED', count(*) FILTER (WHERE temperature IS NULL) FROM obs
+UNION ALL SELECT 'Temperature', 'MISSING', count(*) FILTER (WHERE temperature = 9999) FROM obs
+UNION ALL SELECT 'TemperatureQuality', quality, count(*) FROM obs GROUP BY quality"""
+
+MAX_TEMPERATURE_BY_YEAR_WITH_SUSPECTS_SQL = """
+WITH lenient AS (
+    SELECT CASE WHEN regexp_full_match(substring(value, 16, 4), '[0-9]{4}')
+                THEN CAST(substring(value, 16, 4) AS INTEGER) END AS year,
+           CASE WHEN length(value) < 93 THEN NULL
+                WHEN substring(value, 88, 1) = '+' AND regexp_full_match(substring(value, 89, 4), '[+-]?[0-9]+')
+                THEN CAST(substring(value, 89, 4) AS INTEGER)
+                WHEN substring(value, 88, 1) <> '+' AND regexp_full_match(substring(value, 88, 5), '[+-]?[0-9]+')
+                THEN CAST(substring(value, 88, 5) AS INTEGER) END AS temperature,
+           substring(value, 93, 1) AS quality
+    FROM observation_lines
+)
+SELECT year, max(temperature) AS max_temperature, count(*) FILTER (WHERE temperature > 200) AS suspect_count
+FROM lenient
+WHERE year IS NOT NULL AND temperature IS NOT NULL AND temperature <> 9999 AND quality IN ('0', '1', '4', '5', '9')
+GROUP BY year"""
+
+HOTTEST_READING_PER_YEAR_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT year, max(temperature) AS temperature FROM obs WHERE valid GROUP BY year"""
+
+REFRESH_YEARLY_MAX_SQL = MAX_TEMPERATURE_BY_YEAR_SQL
+MERGE_YEARLY_MAX_INCREMENT_SQL = MAX_TEMPERATURE_BY_YEAR_SQL
