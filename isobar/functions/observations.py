@@ -42,6 +42,11 @@ BAD_QUALITY = "BAD_QUALITY"
 STATUSES = (MALFORMED, MISSING, VALID, BAD_QUALITY)
 
 _FOUR_DIGITS = r"\A[0-9]{4}\z"
+# The whole validity rule as one pattern over the raw line: four digits at
+# 16-19, a signed four-digit reading at 88-92 other than +9999, and a good
+# quality code at 93.  One match per row is cheaper than testing the parsed
+# fields, which the optimizer would re-derive inside the filter.
+_VALID_LINE = r"\A(?s).{15}[0-9]{4}.{68}(?!\+9999)[+-][0-9]{4}[01459]"
 _SIGNED_READING = r"\A[+-][0-9]{4}\z"
 _LENIENT_INTEGER = r"\A[+-]?[0-9]+\z"
 _TWELVE_DIGITS = r"\A[0-9]{12}\z"
@@ -118,6 +123,11 @@ def is_valid(
     )
 
 
+def is_valid_line(value: str | Column = "value") -> Column:
+    """The same rule as :func:`is_valid`, tested on the raw line in one match."""
+    return _col(value).rlike(_VALID_LINE)
+
+
 def status(
     year_col: str | Column = "year",
     temperature_col: str | Column = "temperature",

@@ -54,9 +54,13 @@ def classify_observations(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("status", obs.status())
 
 
-def filter_valid(parsed: DataFrame) -> DataFrame:
-    """Keep well-formed, non-missing readings of acceptable quality."""
-    return parsed.where(obs.is_valid())
+def filter_valid(parsed: DataFrame, value: str = "value") -> DataFrame:
+    """Keep well-formed, non-missing readings of acceptable quality.
+
+    The test runs on the raw line, so the scan filters before any field is
+    parsed and each kept line is parsed once.
+    """
+    return parsed.where(obs.is_valid_line(value))
 
 
 def flag_suspect_readings(valid: DataFrame, threshold: int = obs.SUSPECT_THRESHOLD) -> DataFrame:
@@ -77,6 +81,20 @@ def key_by_temperature(valid: DataFrame) -> DataFrame:
     return valid.select("temperature", "value")
 
 
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input has fewer splits than cores.
+
+    A table stored as one large row group arrives as a single split, and a
+    CPU-heavy, map-only step over it (compressing a container, say) would run
+    on one core.  Inputs with at least as many splits as the cluster has cores
+    are returned unchanged, so large inputs are never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): lines with a usable year and temperature, and the rest.
 

@@ -48,7 +48,7 @@ def valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_cleaned_container(lines: DataFrame, path: str) -> None:
     """Map-only cleaning: valid lines keyed by temperature, as (int, text) containers."""
     keyed = records.key_by_temperature(records.filter_valid(records.parse_observations(lines)))
-    write_container(keyed, path, key="temperature", value="value", codec="bzip2")
+    write_container(records.spread_narrow_input(keyed), path, key="temperature", value="value", codec="bzip2")
 
 
 def read_keyed_container(spark: SparkSession, path: str) -> DataFrame:
