@@ -47,6 +47,13 @@ _FOUR_DIGITS = r"\A[0-9]{4}\z"
 # quality code at 93.  One match per row is cheaper than testing the parsed
 # fields, which the optimizer would re-derive inside the filter.
 _VALID_LINE = r"\A(?s).{15}[0-9]{4}.{68}(?!\+9999)[+-][0-9]{4}[01459]"
+# The earlier rule's validity as one pattern: after a '+', four digits or a
+# sign and three digits; otherwise '-' and four digits, or five digits; the
+# value 9999 ('+9999' or '09999') is missing.
+_VALID_LINE_LENIENT = (
+    r"\A(?s).{15}[0-9]{4}.{68}(?!\+9999|09999)"
+    r"(?:\+(?:[0-9]{4}|[+-][0-9]{3})|-[0-9]{4}|[0-9]{5})[01459]"
+)
 _SIGNED_READING = r"\A[+-][0-9]{4}\z"
 _LENIENT_INTEGER = r"\A[+-]?[0-9]+\z"
 _TWELVE_DIGITS = r"\A[0-9]{12}\z"
@@ -128,6 +135,11 @@ def is_valid_line(value: str | Column = "value") -> Column:
     return _col(value).rlike(_VALID_LINE)
 
 
+def is_valid_line_lenient(value: str | Column = "value") -> Column:
+    """Validity under the earlier sign rule, tested on the raw line in one match."""
+    return _col(value).rlike(_VALID_LINE_LENIENT)
+
+
 def status(
     year_col: str | Column = "year",
     temperature_col: str | Column = "temperature",

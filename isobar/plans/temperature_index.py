@@ -18,6 +18,7 @@ lookup.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -74,7 +75,8 @@ def sort_container_in_buckets(spark: SparkSession, container: str, output: str,
 
     Returns ``bucket, position, temperature, value`` as written.
     """
-    sorted_rows = ordering.sort_within_buckets(read_keyed_container(spark, container), buckets)
+    records_in = read_keyed_container(spark, container)
+    sorted_rows = ordering.sort_within_buckets(records_in, buckets)
     placed = ordering.with_partition_position(sorted_rows, partition="_file").checkpoint(eager=True)
     write_container(placed, output, key="temperature", value="value", codec="bzip2")
     return placed.select("bucket", "position", "temperature", "value")
@@ -92,8 +94,14 @@ def sort_container_total_order(spark: SparkSession, container: str, output: str,
     Returns ``file_index, position, temperature, value`` as written; file i
     holds only temperatures at most those of file i+1.
     """
-    sorted_rows = ordering.sort_total_order(read_keyed_container(spark, container), files)
-    placed = ordering.with_partition_position(sorted_rows, partition="file_index").checkpoint(eager=True)
+    # The range exchange samples its input before sorting it; keeping the
+    # container's rows until the sorted result is checkpointed reads it once.
+    records_in = read_keyed_container(spark, container).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sorted_rows = ordering.sort_total_order(records_in, files)
+        placed = ordering.with_partition_position(sorted_rows, partition="file_index").checkpoint(eager=True)
+    finally:
+        records_in.unpersist()
     write_container(placed, output, key="temperature", value="value", codec="bzip2")
     return placed.select("file_index", "position", "temperature", "value")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from isobar import workspace
+from isobar.functions import observations as obs
 from isobar.plans import sql_fragments as sql
 from isobar.operators import metrics, ordering, records
 from isobar.sinks.folders import replace_output
@@ -74,8 +75,8 @@ def max_temperature_by_year_with_suspects(spark: SparkSession, tables_dir: str)
     gzipped 'year TAB max' text; the per-year suspect counts come from the
     same aggregation, and their total is the ``OVER_20`` counter.
     """
-    parsed = records.parse_lenient(tables.observation_lines(spark, tables_dir))
-    per_year = metrics.max_and_suspects_by_year(parsed.where("valid"))
+    lines = tables.observation_lines(spark, tables_dir).where(obs.is_valid_line_lenient("value"))
+    per_year = metrics.max_and_suspects_by_year(records.parse_lenient(lines))
     counter = Observation("max_temperature_counters")
     observed = per_year.observe(counter, F.sum("suspect_count").alias("OVER_20"))
     out = workspace.new_output_dir(spark, "max-temperature-early")

@@ -175,3 +175,11 @@ def test_with_observation_time_column_type(spark):
     df = records.with_observation_time(observation_frame(spark, [BASE_LINE]))
     assert dict(df.dtypes)["observed_at"] == "timestamp_ntz"
     assert df.where(F.col("observed_at").isNotNull()).count() == 1
+
+
+def test_raw_line_validity_matches_lenient_rule(spark):
+    fields = ["000111", "+00111", "-00111", "X00001", "+-0011", "+99991", "099991", "-99991", "+9999 ", "+ 0011", "0-0011", "+00112", "19999" + "1"]
+    values = [with_reading(f) for f in fields] + [BASE_LINE[:92], with_year("19X0")]
+    df = records.parse_lenient(observation_frame(spark, values))
+    checked = df.select("value", "valid", obs.is_valid_line_lenient().alias("line")).collect()
+    assert [r.valid for r in checked] == [r.line for r in checked]
