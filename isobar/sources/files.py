@@ -58,3 +58,17 @@ def select_matching_files(files: DataFrame, glob: str, exclude_regex: str | None
     if exclude_regex is not None:
         keep = keep & ~matches_whole(F.col(path_col), exclude_regex)
     return files.where(keep)
+
+
+def read_matching_files(spark: SparkSession, glob: str, exclude_regex: str | None = None) -> DataFrame:
+    """Lines of the files a path glob matches, minus files whose whole path matches a regex.
+
+    The exclusion is a filter on the file path metadata column, which Spark
+    applies to the file listing, so excluded files are never opened.  Paths
+    are qualified (``file:/...``, ``hdfs://...``) as Spark reports them.
+    Returns ``path string, value string``.
+    """
+    lines = spark.read.schema("value string").text(glob).select(F.col("_metadata.file_path").alias("path"), "value")
+    if exclude_regex is not None:
+        lines = lines.where(~matches_whole(F.col("path"), exclude_regex))
+    return lines

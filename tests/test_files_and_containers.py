@@ -131,3 +131,15 @@ def test_delimited_text_keeps_padding_and_tabs(spark, out_dir):
     write_delimited(df, out_dir, ["k", "v"], compression="gzip", sort_by=["k"], num_files=1)
     lines = [r.value for r in spark.read.text(out_dir).collect()]
     assert lines == ["k1\t padded\t\"q\"  ", "k2\t"]
+
+
+def test_read_matching_files_skips_excluded_paths(spark, local_root):
+    from isobar.sources.files import read_matching_files
+
+    root, local = local_root
+    # drop.gz is deliberately corrupted: reading it would fail the job.
+    write_files(local, {"a/keep.txt": b"k1\nk2\n", "a/drop.gz": b"not gzip data", "b/other.txt": b"o\n"})
+    df = read_matching_files(spark, root + "/a/*", r".*\.gz")
+    assert sorted(r.value for r in df.collect()) == ["k1", "k2"]
+    with pytest.raises(Exception):
+        read_matching_files(spark, root + "/a/*").collect()
