@@ -26,7 +26,11 @@ CONTAINER_CODECS = {
     "deflate": "org.apache.hadoop.io.compress.DefaultCodec",
 }
 
-_OUTPUT_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+_OUTPUT_FORMATS = {
+    "sequence": "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+    # A MapFile per partition: the sorted records plus a sparse key index.
+    "map": "org.apache.hadoop.mapreduce.lib.output.MapFileOutputFormat",
+}
 
 
 def _writable(dtype: DataType) -> str:
@@ -43,8 +47,16 @@ def write_container(
     value: str = "value",
     codec: str = "bzip2",
     block: bool = True,
+    layout: str = "sequence",
 ) -> None:
-    """Write ``key, value`` records as SequenceFiles, one file per partition."""
+    """Write ``key, value`` records as SequenceFiles, one file per partition.
+
+    ``layout="map"`` writes a MapFile per partition instead, for readers that
+    seek by key; each partition must then be sorted by key, which
+    ``sortWithinPartitions`` gives.
+    """
+    if layout not in _OUTPUT_FORMATS:
+        raise ValueError(f"unknown container layout {layout!r}; use 'sequence' or 'map'")
     if codec not in CONTAINER_CODECS:
         raise ValueError(f"unknown container codec {codec!r}; use one of {sorted(CONTAINER_CODECS)}")
     fields = {f.name: f.dataType for f in df.schema.fields}
@@ -57,4 +69,4 @@ def write_container(
             "mapreduce.output.fileoutputformat.compress.codec": CONTAINER_CODECS[codec],
         }
     records = df.select(key, value).rdd.map(tuple)
-    records.saveAsNewAPIHadoopFile(path, _OUTPUT_FORMAT, keyClass=key_class, valueClass=value_class, conf=conf)
+    records.saveAsNewAPIHadoopFile(path, _OUTPUT_FORMATS[layout], keyClass=key_class, valueClass=value_class, conf=conf)

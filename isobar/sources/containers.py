@@ -54,14 +54,26 @@ class ContainerHeader:
             raise ValueError(f"unsupported container type {missing}") from None
 
 
+def _data_files(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The glob to scan and the container files under ``path``.
+
+    A MapFile is a folder holding ``data`` and ``index``; only ``data`` holds
+    the records.
+    """
+    files = [f for f, _ in workspace.list_files(spark, path)]
+    if any(f.endswith("/index") for f in files):
+        return f"{path.rstrip('/')}/*/data", [f for f in files if f.endswith("/data")]
+    return path, files
+
+
 def read_header(spark: SparkSession, path: str) -> ContainerHeader:
     """Header of the first container file under a file, folder or glob."""
-    files = workspace.list_files(spark, path)
+    _, files = _data_files(spark, path)
     if not files:
         raise FileNotFoundError(f"no container files under {path}")
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    first = jvm.org.apache.hadoop.fs.Path(files[0][0])
+    first = jvm.org.apache.hadoop.fs.Path(files[0])
     reader = jvm.org.apache.hadoop.io.SequenceFile.Reader(first.getFileSystem(conf), first, conf)
     try:
         codec = reader.getCompressionCodec()
@@ -76,8 +88,9 @@ def read_header(spark: SparkSession, path: str) -> ContainerHeader:
 
 
 def read_container(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the containers under ``path`` as ``key, value`` rows."""
+    """All records of the containers (SequenceFiles or MapFiles) under ``path``."""
     header = read_header(spark, path)
     schema = header.schema
-    pairs = spark.sparkContext.sequenceFile(path, header.key_class, header.value_class)
+    scan, _ = _data_files(spark, path)
+    pairs = spark.sparkContext.sequenceFile(scan, header.key_class, header.value_class)
     return spark.createDataFrame(pairs, schema)

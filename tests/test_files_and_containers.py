@@ -143,3 +143,15 @@ def test_read_matching_files_skips_excluded_paths(spark, local_root):
     assert sorted(r.value for r in df.collect()) == ["k1", "k2"]
     with pytest.raises(Exception):
         read_matching_files(spark, root + "/a/*").collect()
+
+
+def test_map_file_layout_round_trip(spark, out_dir):
+    rows = [(k, f"v{k}") for k in (-11, -1, 0, 0, 22, 111)]
+    df = spark.createDataFrame(rows, "key int, value string").repartition(2, "key").sortWithinPartitions("key")
+    write_container(df, out_dir, codec="deflate", layout="map")
+    from isobar import workspace
+
+    names = {p.rsplit("/", 1)[1] for p, _ in workspace.list_files(spark, out_dir)}
+    assert names == {"data", "index"}
+    assert sorted(map(tuple, read_container(spark, out_dir).collect())) == sorted(rows)
+    assert read_header(spark, out_dir).codec.endswith("DefaultCodec")
