@@ -15,7 +15,7 @@ from isobar.sinks.containers import write_container
 from isobar.sinks.text import check_text_codec, write_lines
 from isobar.sources import tables
 from isobar.sources.containers import read_container
-from isobar.sources.files import read_whole_files, select_matching_files
+from isobar.sources.files import select_matching_files
 from isobar.sources.text import read_lines
 
 
@@ -87,10 +87,6 @@ def recompress_text(spark: SparkSession, source: str, output: str, codec: str, r
     )
 
 
-def whole_files(spark: SparkSession, paths: str, relative_to: str | None = None) -> DataFrame:
-    return read_whole_files(spark, paths, relative_to=relative_to)
-
-
 # Reference SQL (DuckDB over the input tables) for the jobs above.
 PACK_SMALL_FILES_SQL = """
 SELECT path, content FROM small_files

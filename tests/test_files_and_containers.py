@@ -3,12 +3,10 @@
 import gzip
 
 import pytest
-from pyspark.sql import functions as F
 
 from isobar.plans import files as file_jobs
 from isobar.sinks.containers import write_container
 from isobar.sinks.text import check_text_codec, write_delimited
-from isobar.sources import tables
 from isobar.sources.containers import read_container, read_header
 from isobar.sources.files import read_whole_files, select_matching_files
 from isobar.sources.text import read_lines, read_lines_with_offsets
