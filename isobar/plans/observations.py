@@ -6,6 +6,8 @@ shuffle.  They return DataFrames for a caller to write or aggregate further.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from isobar.operators import ordering, records
 from isobar.sinks.text import write_delimited, write_lines
 from isobar.sources import tables
 
+log = logging.getLogger("isobar")
+
 
 def parse_observations(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """``station_id, year, temperature, quality, value`` for every line."""
@@ -53,7 +57,9 @@ def flag_suspect_lines(valid: DataFrame, log_dir: str, threshold: int = 200) ->
     counter = Observation("suspect_readings")
     suspects = flagged.where("suspect").observe(counter, F.count(F.lit(1)).alias("OVER_20"))
     write_lines(suspects, log_dir)
-    return flagged, int(counter.get["OVER_20"])
+    over_20 = int(counter.get["OVER_20"])
+    log.info("Temperature OVER_20=%d; suspect lines logged under %s", over_20, log_dir)
+    return flagged, over_20
 
 
 def flag_suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

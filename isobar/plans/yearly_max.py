@@ -8,6 +8,8 @@ whatever the input size.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
@@ -21,6 +23,8 @@ from isobar.sinks.text import write_delimited
 from isobar.sources import tables
 from isobar.sources.text import read_delimited
 
+log = logging.getLogger("isobar")
+
 YEARLY_MAX_SCHEMA = StructType([StructField("year", IntegerType()), StructField("max_temperature", IntegerType())])
 
 
@@ -81,6 +85,7 @@ def max_temperature_by_year_with_suspects(spark: SparkSession, tables_dir: str)
     observed = per_year.observe(counter, F.sum("suspect_count").alias("OVER_20"))
     out = workspace.new_output_dir(spark, "max-temperature-early")
     write_delimited(observed.coalesce(1), out, ["year", "max_temperature", "suspect_count"], compression="gzip")
+    log.info("Temperature OVER_20=%s", counter.get.get("OVER_20"))
     return read_delimited(spark, out, SUSPECT_SCHEMA)
 
 

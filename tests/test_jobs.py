@@ -222,3 +222,32 @@ def test_secondary_sort_pairs_laws(spark, data_dir):
         ordered = sorted((r for r in rows if r.partition == p), key=lambda r: r.position)
         keys = [(r.first, -r.second) for r in ordered]
         assert keys == sorted(keys)
+
+
+def test_index_spreads_a_hot_key_over_files(spark, out_dir):
+    # Made-up keyed lines: a third of them share temperature 5.
+    rows = [(5 if i % 3 == 0 else (i % 41) - 20, f"line-{i:06d}") for i in range(30000)]
+    keyed = spark.createDataFrame(rows, "temperature int, value string").repartition(8)
+    # Keep the 8 range partitions apart: merging tiny ones would hide the split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        temperature_index.write_index(keyed, out_dir, 4)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    hot_files = (
+        spark.read.parquet(out_dir).where("temperature = 5").select(F.input_file_name().alias("f")).distinct().count()
+    )
+    assert hot_files >= 2
+    assert temperature_index.lookup(spark, out_dir, 5).count() == sum(1 for t, _ in rows if t == 5)
+
+
+def test_suspect_counter_is_reported(spark, data_dir, out_dir, caplog):
+    import logging
+
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    valid = temperature_index.valid_lines(spark, tables_dir)
+    with caplog.at_level(logging.INFO, logger="isobar"):
+        _, over_20 = observations.flag_suspect_lines(valid, out_dir)
+    assert over_20 == valid.where("temperature > 200").count()
+    assert any("OVER_20" in r.message for r in caplog.records)
+    assert spark.read.text(out_dir).count() == over_20
