@@ -93,4 +93,5 @@ def read_container(spark: SparkSession, path: str) -> DataFrame:
     schema = header.schema
     scan, _ = _data_files(spark, path)
     pairs = spark.sparkContext.sequenceFile(scan, header.key_class, header.value_class)
-    return spark.createDataFrame(pairs, schema)
+    # Types come from the header, so rows need no per-row schema check.
+    return spark.createDataFrame(pairs, schema, verifySchema=False)
