@@ -183,3 +183,9 @@ def test_raw_line_validity_matches_lenient_rule(spark):
     df = records.parse_lenient(observation_frame(spark, values))
     checked = df.select("value", "valid", obs.is_valid_line_lenient().alias("line")).collect()
     assert [r.valid for r in checked] == [r.line for r in checked]
+
+
+def test_keying_by_temperature_has_no_shuffle(spark):
+    keyed = records.key_by_temperature(records.filter_valid(records.parse_observations(observation_frame(spark, [BASE_LINE]))))
+    keyed.collect()
+    assert "Exchange" not in keyed._jdf.queryExecution().executedPlan().toString()
