@@ -9,6 +9,7 @@ from isobar import workspace
 from isobar.functions import stations as st
 from isobar.operators import joins, metrics, ordering, records
 from isobar.operators import stations as ops
+from isobar.sinks.folders import replace_output
 from isobar.sinks.text import write_delimited
 from isobar.plans import sql_fragments as sql
 from isobar.sources import tables
@@ -32,26 +33,26 @@ def duplicate_station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_station_ids(ops.parse_stations(tables.station_lines(spark, tables_dir)))
 
 
-def apply_station_update(spark: SparkSession, table_path: str, update_lines: DataFrame, output_path: str) -> DataFrame:
-    """Merge newly delivered station lines into the stored table.
+def apply_station_update(spark: SparkSession, table_path: str, update_lines: DataFrame) -> None:
+    """Merge newly delivered station lines into the stored table, in place.
 
-    The merged table is written as a new version at ``output_path``; the
-    stored version is left as it was, so a failed merge changes nothing and
-    applying the same update to the result again gives the same table.
+    The merged table is written beside the stored one and swapped in when
+    complete, so a failed merge changes nothing; applying the same update
+    again gives the same table.
     """
     current = spark.read.parquet(table_path)
     merged = ops.upsert_stations(current, ops.parse_stations(update_lines))
-    merged.write.parquet(output_path)
-    return spark.read.parquet(output_path)
+    replace_output(spark, table_path, lambda staging: merged.write.parquet(staging))
 
 
 def upsert_station_names(spark: SparkSession, tables_dir: str, update_suffix: str = "stations-3.txt") -> DataFrame:
     """Store the list without the newest file, then merge that file into it."""
     lines = tables.station_lines(spark, tables_dir)
     is_update = F.col("source_file").endswith(update_suffix)
-    base = workspace.new_output_dir(spark, "station-table")
-    ops.dedupe_stations(ops.parse_stations(lines.where(~is_update))).write.parquet(f"{base}/v0")
-    return apply_station_update(spark, f"{base}/v0", lines.where(is_update), f"{base}/v1")
+    table = workspace.new_output_dir(spark, "station-table")
+    ops.dedupe_stations(ops.parse_stations(lines.where(~is_update))).write.parquet(table)
+    apply_station_update(spark, table, lines.where(is_update))
+    return spark.read.parquet(table)
 
 
 def write_delimited_text(spark: SparkSession, tables_dir: str, compression: str | None = None) -> DataFrame:

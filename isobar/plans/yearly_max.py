@@ -123,11 +123,10 @@ def refresh_yearly_max(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def merge_increment(spark: SparkSession, table_path: str, increment: DataFrame) -> DataFrame:
-    """Fold new lines into a stored yearly-maximum table; returns the merged rows.
+    """The stored yearly-maximum table with new lines folded in.
 
-    Only years whose maximum rises or that are new are written, as a new
-    version of the table; the stored version is never rewritten in place, so
-    replaying an increment finds nothing to change.
+    A year takes the new maximum only when it is new or higher, so folding
+    the same increment in again changes nothing.
     """
     stored = spark.read.parquet(table_path)
     fresh = yearly_max(increment).withColumnRenamed("max_temperature", "new_max")
@@ -140,14 +139,24 @@ def merge_increment(spark: SparkSession, table_path: str, increment: DataFrame)
     return merged
 
 
+def upsert_increment(spark: SparkSession, table_path: str, increment: DataFrame) -> None:
+    """Update the stored table at ``table_path`` in place with new lines.
+
+    The merged table is written beside it and swapped in when complete, so
+    readers see the old or the new table, never a partial one.
+    """
+    merged = merge_increment(spark, table_path, increment)
+    replace_output(spark, table_path, lambda staging: merged.write.parquet(staging))
+
+
 def merge_yearly_max_increment(spark: SparkSession, tables_dir: str, cutoff: str = "2020-01-01") -> DataFrame:
-    """Build the table from lines received before ``cutoff``, then merge the rest."""
+    """Build the table from lines received before ``cutoff``, then upsert the rest."""
     lines = tables.observation_lines(spark, tables_dir)
     before = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
-    base = workspace.new_output_dir(spark, "yearly-max-table")
-    yearly_max(lines.where(before)).write.parquet(f"{base}/v0")
-    merge_increment(spark, f"{base}/v0", lines.where(~before)).write.parquet(f"{base}/v1")
-    return spark.read.parquet(f"{base}/v1")
+    table = workspace.new_output_dir(spark, "yearly-max-table")
+    yearly_max(lines.where(before)).write.parquet(table)
+    upsert_increment(spark, table, lines.where(~before))
+    return spark.read.parquet(table)
 
 
 # Reference SQL (DuckDB over the input tables) for the jobs above.

@@ -136,11 +136,25 @@ def test_merge_replay_changes_nothing(spark, data_dir, out_dir):
     tables_dir = os.path.join(data_dir, "sf0.01")
     lines = tables.observation_lines(spark, tables_dir)
     late = F.col("received_at") >= F.lit("2020-01-01").cast("timestamp_ntz")
-    yearly_max.yearly_max(lines.where(~late)).write.parquet(f"{out_dir}/v0")
-    yearly_max.merge_increment(spark, f"{out_dir}/v0", lines.where(late)).write.parquet(f"{out_dir}/v1")
-    replayed = sorted(map(tuple, yearly_max.merge_increment(spark, f"{out_dir}/v1", lines.where(late)).collect()))
-    assert replayed == sorted(map(tuple, spark.read.parquet(f"{out_dir}/v1").collect()))
-    assert replayed == sorted(map(tuple, yearly_max.yearly_max(lines).collect()))
+    yearly_max.yearly_max(lines.where(~late)).write.parquet(out_dir)
+    yearly_max.upsert_increment(spark, out_dir, lines.where(late))
+    once = sorted(map(tuple, spark.read.parquet(out_dir).collect()))
+    yearly_max.upsert_increment(spark, out_dir, lines.where(late))
+    assert sorted(map(tuple, spark.read.parquet(out_dir).collect())) == once
+    assert once == sorted(map(tuple, yearly_max.yearly_max(lines).collect()))
+
+
+def test_station_update_in_place_twice(spark, data_dir, out_dir):
+    tables_dir = os.path.join(data_dir, "sf0.01")
+    lines = tables.station_lines(spark, tables_dir)
+    is_update = F.col("source_file").endswith("stations-3.txt")
+    from isobar.operators import stations as station_ops
+
+    station_ops.dedupe_stations(station_ops.parse_stations(lines.where(~is_update))).write.parquet(out_dir)
+    stations.apply_station_update(spark, out_dir, lines.where(is_update))
+    once = sorted(map(tuple, spark.read.parquet(out_dir).collect()))
+    stations.apply_station_update(spark, out_dir, lines.where(is_update))
+    assert sorted(map(tuple, spark.read.parquet(out_dir).collect())) == once
 
 
 def test_index_layout_and_pruned_lookup(spark, data_dir, out_dir):
