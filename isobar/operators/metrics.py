@@ -8,6 +8,8 @@ network, which keeps a hot station or year from overloading one reducer.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -144,6 +146,7 @@ def counters_from_summary(summary: DataFrame) -> DataFrame:
         F.sum("malformed").alias("malformed"),
         F.sum("missing").alias("missing"),
     )
+
     def entry(group: str, name: str, column: str) -> Column:
         return F.struct(
             F.lit(group).alias("counter_group"),
@@ -200,3 +203,37 @@ def missing_percentage_for_jobs(counters: DataFrame) -> DataFrame:
         "latest.missing",
         _percent(F.col("latest.missing"), F.col("latest.input_records")).alias("missing_percentage"),
     )
+
+
+def duplicate_lines(lines: DataFrame, resent_suffix: str = ".resent") -> DataFrame:
+    """Lines delivered more than once, before they inflate any count.
+
+    A file delivered again under ``<name><resent_suffix>`` counts as the same
+    file.  One row per (file, offset, line) held by two or more rows:
+    ``source_file`` (without the suffix), ``line_offset``, ``value``,
+    ``copies`` and ``resent`` (some copy came from a resent file).
+    """
+    is_resent = F.col("source_file").endswith(F.lit(resent_suffix))
+    canonical = F.regexp_replace("source_file", re.escape(resent_suffix) + r"\z", "")
+    copies = lines.groupBy(canonical.alias("source_file"), "line_offset", "value").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max(is_resent).alias("resent"),
+    )
+    return copies.where(F.col("copies") >= 2)
+
+
+def station_year_coverage(valid: DataFrame) -> DataFrame:
+    """Per station: first and last year with a valid reading, and the years between without one.
+
+    Two aggregates, first per (station, year), then per station, so each
+    step is a partial aggregate and a busy station costs no more than a quiet one.
+    """
+    years = valid.groupBy("station_id", "year").agg(F.count(F.lit(1)).alias("_readings"))
+    per_station = years.groupBy("station_id").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("years_with_readings"),
+    )
+    return per_station.withColumn(
+        "missing_years", (F.col("last_year") - F.col("first_year") + 1 - F.col("years_with_readings")).cast("bigint")
+    )

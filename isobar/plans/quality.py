@@ -70,6 +70,16 @@ def latest_observation_per_station(spark: SparkSession, tables_dir: str) -> Data
     return latest.select("station_id", "observed_at", "temperature")
 
 
+def duplicate_observation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observation lines loaded more than once, resent files folded into their originals."""
+    return metrics.duplicate_lines(tables.observation_lines(spark, tables_dir))
+
+
+def station_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, the span of years with valid readings and the gaps inside it."""
+    return metrics.station_year_coverage(_valid(spark, tables_dir))
+
+
 def missing_percentage_for_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.missing_percentage_for_jobs(tables.job_counters(spark, tables_dir))
 
@@ -150,3 +160,17 @@ picked AS (
 SELECT job_id, attempt, input_records, missing,
        CASE WHEN input_records <> 0 THEN 100.0::DOUBLE * missing / input_records END::DOUBLE AS missing_percentage
 FROM picked"""
+
+DUPLICATE_OBSERVATION_LINES_SQL = """
+SELECT CASE WHEN suffix(source_file, '.resent') THEN substring(source_file, 1, length(source_file) - 7)
+            ELSE source_file END AS source_file,
+       line_offset, value, count(*) AS copies, bool_or(suffix(source_file, '.resent')) AS resent
+FROM observation_lines
+GROUP BY 1, line_offset, value
+HAVING count(*) >= 2"""
+
+STATION_YEAR_COVERAGE_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
+SELECT station_id, min(year) AS first_year, max(year) AS last_year,
+       count(DISTINCT year) AS years_with_readings,
+       CAST(max(year) - min(year) + 1 - count(DISTINCT year) AS BIGINT) AS missing_years
+FROM obs WHERE valid GROUP BY station_id"""

@@ -46,6 +46,8 @@ JOBS = {
     "max_temperature_by_station_year": (quality.max_temperature_by_station_year, quality.MAX_TEMPERATURE_BY_STATION_YEAR_SQL),
     "latest_observation_per_station": (quality.latest_observation_per_station, quality.LATEST_OBSERVATION_PER_STATION_SQL),
     "missing_percentage_for_jobs": (quality.missing_percentage_for_jobs, quality.MISSING_PERCENTAGE_FOR_JOBS_SQL),
+    "duplicate_observation_lines": (quality.duplicate_observation_lines, quality.DUPLICATE_OBSERVATION_LINES_SQL),
+    "station_year_coverage": (quality.station_year_coverage, quality.STATION_YEAR_COVERAGE_SQL),
     "parse_stations": (stations.parse_stations, stations.PARSE_STATIONS_SQL),
     "dedupe_stations": (stations.dedupe_stations, stations.DEDUPE_STATIONS_SQL),
     "duplicate_station_ids": (stations.duplicate_station_ids, stations.DUPLICATE_STATION_IDS_SQL),
