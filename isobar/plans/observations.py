@@ -16,6 +16,7 @@ from isobar.plans import sql_fragments as sql
 from isobar.operators import ordering, records
 from isobar.sinks.text import write_delimited, write_lines
 from isobar.sources import tables
+from isobar.sources.text import read_lines_with_offsets
 
 log = logging.getLogger("isobar")
 
@@ -112,6 +113,23 @@ def lines_ordered_by_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sort_lines_by_offset(tables.observation_lines(spark, tables_dir), out)
 
 
+def ingest_observation_files(spark: SparkSession, paths: str | list[str], relative_to: str | None = None) -> DataFrame:
+    """Raw observation files as observation_lines rows.
+
+    One row per line of plain text files under a file, folder or glob:
+    ``source_file``, ``line_offset`` (bytes from the start of the file),
+    ``value`` and ``received_at``, the file's modification time.  Write the
+    result as Parquet to feed every table-based job.
+    """
+    lines = read_lines_with_offsets(spark, paths, relative_to=relative_to, with_times=True)
+    return lines.select(
+        F.col("path").alias("source_file"),
+        "line_offset",
+        "value",
+        F.col("modified_at").alias("received_at"),
+    )
+
+
 # Reference SQL (DuckDB over the input tables) for the jobs above.
 PARSE_OBSERVATIONS_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
 SELECT station_id, year, temperature, quality, value FROM obs"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from isobar import workspace
 from isobar.functions.text import glob_to_regex, matches_whole
@@ -16,6 +16,8 @@ WHOLE_FILE_SCHEMA = StructType(
         StructField("length", LongType()),
     ]
 )
+# The same with each file's modification time, as a UTC wall clock.
+TIMED_FILE_SCHEMA = StructType(WHOLE_FILE_SCHEMA.fields + [StructField("modified_at", TimestampNTZType())])
 
 
 def _relative(path: Column, root: str | None) -> Column:
@@ -25,7 +27,9 @@ def _relative(path: Column, root: str | None) -> Column:
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
-def read_whole_files(spark: SparkSession, paths: str | list[str], relative_to: str | None = None) -> DataFrame:
+def read_whole_files(
+    spark: SparkSession, paths: str | list[str], relative_to: str | None = None, with_times: bool = False
+) -> DataFrame:
     """One unsplit row per file: ``path string, content binary, length bigint``.
 
     Content is byte for byte, never decompressed.  Hidden files (names
@@ -33,18 +37,31 @@ def read_whole_files(spark: SparkSession, paths: str | list[str], relative_to: s
     the files in parallel but plans no task for a zero-length file, so those
     are added back from the file listing, which carries only their paths.  A
     single file must stay under 2 GB, the limit of one binary value.
+    With ``with_times`` a ``modified_at`` column gives each file's modification
+    time.
     """
     patterns = [paths] if isinstance(paths, str) else list(paths)
     data = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(patterns)
-        .select(F.col("path"), F.col("content"), F.col("length").cast("bigint").alias("length"))
+        .select(
+            F.col("path"),
+            F.col("content"),
+            F.col("length").cast("bigint").alias("length"),
+            F.to_utc_timestamp("modificationTime", spark.conf.get("spark.sql.session.timeZone")).cast("timestamp_ntz").alias("modified_at"),
+        )
     )
-    empty = [(path, bytearray(), 0) for pattern in patterns for path, size in workspace.list_files(spark, pattern) if size == 0]
+    empty = [
+        (path, bytearray(), 0, modified)
+        for pattern in patterns
+        for path, size, modified in workspace.list_files(spark, pattern, with_times=True)
+        if size == 0
+    ]
     if empty:
-        data = data.unionByName(spark.createDataFrame(empty, WHOLE_FILE_SCHEMA))
-    return data.select(_relative(F.col("path"), relative_to).alias("path"), "content", "length")
+        data = data.unionByName(spark.createDataFrame(empty, TIMED_FILE_SCHEMA))
+    columns = ["content", "length"] + (["modified_at"] if with_times else [])
+    return data.select(_relative(F.col("path"), relative_to).alias("path"), *columns)
 
 
 def select_matching_files(files: DataFrame, glob: str, exclude_regex: str | None = None, path_col: str = "path") -> DataFrame:

@@ -12,6 +12,7 @@ they work the same on local disks, HDFS or object stores.
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 import uuid
 
@@ -96,9 +97,12 @@ def read_small_text(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
-def list_files(spark: SparkSession, pattern: str, skip_hidden: bool = True) -> list[tuple[str, int]]:
+def list_files(spark: SparkSession, pattern: str, skip_hidden: bool = True, with_times: bool = False) -> list[tuple]:
     """(qualified path, length) of every file under a file, folder or glob.
 
+    With ``with_times`` each entry also carries the modification time as a
+    naive UTC datetime.
+
     This is file metadata, as Spark's own file index lists it on the driver;
     contents are never read here.
     """
@@ -112,11 +116,17 @@ def list_files(spark: SparkSession, pattern: str, skip_hidden: bool = True) -> l
     def hidden(name: str) -> bool:
         return skip_hidden and (name.startswith("_") or name.startswith("."))
 
+    def entry(status) -> tuple:
+        item = (status.getPath().toString(), int(status.getLen()))
+        if with_times:
+            item += (datetime.datetime.fromtimestamp(status.getModificationTime() / 1000, datetime.timezone.utc).replace(tzinfo=None),)
+        return item
+
     for status in statuses:
         if hidden(status.getPath().getName()):
             continue
         if status.isFile():
-            found.append((status.getPath().toString(), int(status.getLen())))
+            found.append(entry(status))
             continue
         stack = [status.getPath()]
         while stack:
@@ -126,7 +136,7 @@ def list_files(spark: SparkSession, pattern: str, skip_hidden: bool = True) -> l
                 if child.isDirectory():
                     stack.append(child.getPath())
                 else:
-                    found.append((child.getPath().toString(), int(child.getLen())))
+                    found.append(entry(child))
     return sorted(found)
 
 

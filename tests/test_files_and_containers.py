@@ -153,3 +153,17 @@ def test_map_file_layout_round_trip(spark, out_dir):
     assert names == {"data", "index"}
     assert sorted(map(tuple, read_container(spark, out_dir).collect())) == sorted(rows)
     assert read_header(spark, out_dir).codec.endswith("DefaultCodec")
+
+
+def test_ingest_observation_files(spark, local_root):
+    from lines import BASE_LINE
+    from isobar.plans.observations import ingest_observation_files
+    from isobar.sources import tables
+
+    root, local = local_root
+    write_files(local, {"in/011990-99999.txt": (BASE_LINE + "\n" + BASE_LINE[:50] + "\n").encode(), "in/empty.txt": b""})
+    df = ingest_observation_files(spark, root + "/in", relative_to=root)
+    assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in tables.OBSERVATION_LINES.fields]
+    rows = sorted((r.source_file, r.line_offset, len(r.value)) for r in df.collect())
+    assert rows == [("in/011990-99999.txt", 0, 105), ("in/011990-99999.txt", 106, 50)]
+    assert all(r.received_at is not None for r in df.collect())
