@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 from isobar.functions import observations as obs
 
 
-def parse_observations(lines: DataFrame, value: str = "value", strict: bool = False) -> DataFrame:
+def parse_observations(
+    lines: DataFrame, value: str = "value", strict: bool = False, allow_unsigned: bool = False
+) -> DataFrame:
     """Add ``station_id, year, temperature, quality`` parsed from each line.
 
     Input columns are kept, so the raw line and its origin stay available;
     columns a later step does not use are pruned from the scan.  A bad line
     yields NULL fields.  With ``strict=True`` a line that is too short or has
-    non-digits in its year or temperature fails the job instead.
+    non-digits in its year or temperature fails the job instead.  With
+    ``allow_unsigned=True`` the reading follows the earlier rule, which also
+    accepts an unsigned five-character field.
     """
     v = F.col(value)
-    year, temperature = obs.year(v), obs.temperature(v)
+    year = obs.year(v)
+    temperature = obs.lenient_temperature(v) if allow_unsigned else obs.temperature(v)
     if strict:
         bad = F.concat(F.lit("malformed observation line: "), v)
         year = F.when(year.isNull(), F.raise_error(bad).cast("int")).otherwise(year)

@@ -189,3 +189,10 @@ def test_keying_by_temperature_has_no_shuffle(spark):
     keyed = records.key_by_temperature(records.filter_valid(records.parse_observations(observation_frame(spark, [BASE_LINE]))))
     keyed.collect()
     assert "Exchange" not in keyed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_allow_unsigned_switch(spark):
+    lines = observation_frame(spark, [with_reading("000111"), BASE_LINE])
+    default = [r.temperature for r in records.parse_observations(lines).collect()]
+    lenient = [r.temperature for r in records.parse_observations(lines, allow_unsigned=True).collect()]
+    assert default == [None, -11] and lenient == [11, -11]
