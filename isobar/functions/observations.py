@@ -54,6 +54,9 @@ _VALID_LINE_LENIENT = (
     r"\A(?s).{15}[0-9]{4}.{68}(?!\+9999|09999)"
     r"(?:\+(?:[0-9]{4}|[+-][0-9]{3})|-[0-9]{4}|[0-9]{5})[01459]"
 )
+# A line whose year and reading can both be read (valid, missing or of bad
+# quality, but not malformed), as one pattern over the raw line.
+_WELL_FORMED_LINE = r"\A(?s).{15}[0-9]{4}.{68}[+-][0-9]{4}."
 _SIGNED_READING = r"\A[+-][0-9]{4}\z"
 _LENIENT_INTEGER = r"\A[+-]?[0-9]+\z"
 _TWELVE_DIGITS = r"\A[0-9]{12}\z"
@@ -158,6 +161,11 @@ def status(
     )
 
 
+def is_well_formed_line(value: str | Column = "value") -> Column:
+    """Not malformed: the year and the reading can be read, tested in one match."""
+    return _col(value).rlike(_WELL_FORMED_LINE)
+
+
 def is_malformed(
     year_col: str | Column = "year", temperature_col: str | Column = "temperature"
 ) -> Column:

@@ -100,13 +100,13 @@ def spread_narrow_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def split_malformed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_malformed(parsed: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): lines with a usable year and temperature, and the rest.
 
     The quarantine keeps each line's origin and a ``reason``: short_line,
     bad_year or bad_temperature.  Together the two hold every input row.
     """
-    malformed = obs.is_malformed()
-    clean = parsed.where(~malformed)
-    quarantine = parsed.where(malformed).withColumn("reason", obs.malformed_reason())
+    well_formed = obs.is_well_formed_line(value)
+    clean = parsed.where(well_formed)
+    quarantine = parsed.where(~well_formed).withColumn("reason", obs.malformed_reason(value))
     return clean, quarantine

@@ -196,3 +196,10 @@ def test_allow_unsigned_switch(spark):
     default = [r.temperature for r in records.parse_observations(lines).collect()]
     lenient = [r.temperature for r in records.parse_observations(lines, allow_unsigned=True).collect()]
     assert default == [None, -11] and lenient == [11, -11]
+
+
+def test_raw_line_well_formed_matches_field_rule(spark):
+    values = [with_reading(f) for f, _, _ in EDGE_CASES] + [with_year("19X0"), BASE_LINE[:92], BASE_LINE[:93], "", BASE_LINE[:10]]
+    df = records.parse_observations(observation_frame(spark, values))
+    checked = df.select((~obs.is_malformed()).alias("fields"), obs.is_well_formed_line().alias("line")).collect()
+    assert [r.fields for r in checked] == [r.line for r in checked]
