@@ -85,6 +85,7 @@ def test_line_offsets_count_bytes(spark, local_root):
 
 def test_read_lines_decompresses_and_repairs_utf8(spark, local_root):
     root, local = local_root
+    # Made-up files; c.bin holds a deliberately invalid UTF-8 sequence.
     write_files(local, {"a.txt": b"one\r\ntwo\rthree\n", "b.txt.gz": gzip.compress(b"zip1\nzip2\n"), "c.bin": b"\xc3\x28ok", "_h.txt": b"no"})
     rows = sorted((r.path, r.value) for r in read_lines(spark, root, relative_to=root).collect())
     assert rows == [
@@ -106,6 +107,7 @@ def test_recompress_numbers_lines_and_checks_codec(spark, local_root, out_dir):
 
 
 def test_code_points(spark):
+    # Made-up files; c.txt is deliberately invalid UTF-8 and must be skipped.
     rows = [("a.txt", bytearray(b"ABCD")), ("b.txt", bytearray("é東𐐀".encode())), ("c.txt", bytearray(b"\xc3\x28")), ("d.csv", bytearray(b"x")), ("e.txt", bytearray())]
     df = spark.createDataFrame(rows, "path string, content binary")
     got = sorted((r.path, r.position, r.code_point) for r in file_jobs.explode_code_points(df).collect())
