@@ -100,6 +100,27 @@ def spread_narrow_input(df: DataFrame) -> DataFrame:
     return df
 
 
+# Columns of the clean table and of the quarantine of a validation run.
+CLEAN_COLUMNS = ["source_file", "line_offset", "station_id", "year", "temperature", "quality", "value", "received_at"]
+QUARANTINE_COLUMNS = ["source_file", "line_offset", "value", "received_at", "reason"]
+CLEAN, QUARANTINE = "clean", "quarantine"
+
+
+def with_outcome(parsed: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``outcome`` (clean or quarantine) and, for quarantined rows, ``reason``.
+
+    Both tables of a validation run can then be written in one pass, as the
+    two ``outcome=`` partitions of one dataset.
+    """
+    well_formed = obs.is_well_formed_line(value)
+    return parsed.withColumns(
+        {
+            "outcome": F.when(well_formed, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE)),
+            "reason": F.when(~well_formed, obs.malformed_reason(value)),
+        }
+    )
+
+
 def split_malformed(parsed: DataFrame, value: str = "value") -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): lines with a usable year and temperature, and the rest.
 

@@ -75,18 +75,34 @@ def flag_suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged.select("station_id", "year", "temperature", "value", "suspect")
 
 
-def quarantine_malformed(lines: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
-    """Write parsed clean rows and quarantined malformed rows to their own tables."""
-    clean, quarantine = records.split_malformed(records.parse_observations(lines))
-    clean.select("source_file", "line_offset", "station_id", "year", "temperature", "quality", "value", "received_at").write.parquet(clean_dir)
-    quarantine.select("source_file", "line_offset", "value", "received_at", "reason").write.parquet(quarantine_dir)
+def quarantine_malformed(lines: DataFrame, output: str) -> None:
+    """Validate lines in one pass: parsed clean rows and quarantined rows.
+
+    The two tables are the ``outcome=clean`` and ``outcome=quarantine``
+    partitions of one dataset at ``output``, so the input is read once.  Read
+    them with :func:`read_clean` and :func:`read_quarantine`.
+    """
+    rows = records.with_outcome(records.parse_observations(lines))
+    rows.select(*records.CLEAN_COLUMNS, "reason", "outcome").write.partitionBy("outcome").parquet(output)
+
+
+def read_clean(spark: SparkSession, output: str) -> DataFrame:
+    """The clean table of a validation run: parsed, well-formed lines."""
+    rows = spark.read.parquet(output)
+    return rows.where(F.col("outcome") == records.CLEAN).select(*records.CLEAN_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The quarantine of a validation run: malformed lines with origin and reason."""
+    rows = spark.read.parquet(output)
+    return rows.where(F.col("outcome") == records.QUARANTINE).select(*records.QUARANTINE_COLUMNS)
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine table after a validation run, read back."""
     out = workspace.new_output_dir(spark, "validation")
-    quarantine_malformed(tables.observation_lines(spark, tables_dir), f"{out}/clean", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    quarantine_malformed(tables.observation_lines(spark, tables_dir), out)
+    return read_quarantine(spark, out)
 
 
 def sort_lines_by_offset(lines: DataFrame, output: str) -> DataFrame:

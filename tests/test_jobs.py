@@ -267,3 +267,14 @@ def test_suspect_counter_is_reported(spark, data_dir, out_dir, caplog):
     assert over_20 == valid.where("temperature > 200").count()
     assert any("OVER_20" in r.message for r in caplog.records)
     assert spark.read.text(out_dir).count() == over_20
+
+
+def test_validation_tables_hold_every_row_once(spark, data_dir, out_dir):
+    tables_dir = os.path.join(data_dir, "odd")
+    lines = tables.observation_lines(spark, tables_dir)
+    observations.quarantine_malformed(lines, out_dir)
+    clean = observations.read_clean(spark, out_dir)
+    quarantine = observations.read_quarantine(spark, out_dir)
+    assert clean.count() + quarantine.count() == lines.count()
+    assert clean.where("temperature IS NULL OR year IS NULL").count() == 0
+    assert clean.columns[:3] == ["source_file", "line_offset", "station_id"]
