@@ -20,7 +20,8 @@ WHOLE_FILE_SCHEMA = StructType(
 TIMED_FILE_SCHEMA = StructType(WHOLE_FILE_SCHEMA.fields + [StructField("modified_at", TimestampNTZType())])
 
 
-def _relative(path: Column, root: str | None) -> Column:
+def relative_path(path: Column, root: str | None) -> Column:
+    """The path relative to ``root`` when it lies under it; unchanged otherwise."""
     if root is None:
         return path
     prefix = root.rstrip("/") + "/"
@@ -61,7 +62,7 @@ def read_whole_files(
     if empty:
         data = data.unionByName(spark.createDataFrame(empty, TIMED_FILE_SCHEMA))
     columns = ["content", "length"] + (["modified_at"] if with_times else [])
-    return data.select(_relative(F.col("path"), relative_to).alias("path"), *columns)
+    return data.select(relative_path(F.col("path"), relative_to).alias("path"), *columns)
 
 
 def select_matching_files(files: DataFrame, glob: str, exclude_regex: str | None = None, path_col: str = "path") -> DataFrame:
