@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from isobar.functions.columns import as_column as _col
+
 # Reading that marks a missing air temperature.
 MISSING_TEMPERATURE = 9999
 # Quality codes that mark a reading as trustworthy.
@@ -62,10 +64,6 @@ _LENIENT_INTEGER = r"\A[+-]?[0-9]+\z"
 _TWELVE_DIGITS = r"\A[0-9]{12}\z"
 
 
-def _col(value: str | Column) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def station_id(value: str | Column = "value") -> Column:
     """USAF id, '-', WBAN id: whatever characters exist at positions 5-15."""
     v = _col(value)

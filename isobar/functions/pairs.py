@@ -17,6 +17,8 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from isobar.functions.columns import as_column as _col
+
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
@@ -35,10 +37,6 @@ def decimal_digit_table() -> tuple[str, str]:
     return "".join(source), "".join(target)
 
 
-def _col(value: str | Column) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def ascii_digits(text: str | Column) -> Column:
     """Replace every Unicode decimal digit by the ASCII digit of equal value."""
     source, target = decimal_digit_table()

@@ -7,14 +7,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from isobar.functions.columns import as_column as _col
+
 # Largest signed 32-bit int; masking with it clears the sign bit.
 INT32_MASK = 2147483647
 
 
-def _col(value: str | Column) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def hash_bucket(key: str | Column, buckets: int) -> Column:
     """``(key AND 0x7fffffff) mod buckets`` for a 32-bit int key.
 
