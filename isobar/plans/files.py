@@ -6,8 +6,15 @@ table of files (``path, content``) take its DataFrame.
 
 from __future__ import annotations
 
+import bz2
+import gzip
+import lzma
+import zlib
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from isobar import workspace
 from isobar.functions.text import code_point_hex, code_points, is_hidden
@@ -16,7 +23,7 @@ from isobar.sinks.text import check_text_codec, write_lines
 from isobar.sources import tables
 from isobar.sources.containers import read_container
 from isobar.sources.files import select_matching_files
-from isobar.sources.text import read_lines
+from isobar.sources.text import explode_line_pieces, piece_text, read_lines
 
 
 def pack_files(files: DataFrame, path: str, codec: str = "none") -> None:
@@ -62,6 +69,60 @@ def text_code_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_code_points(tables.small_files(spark, tables_dir))
 
 
+# Decompressors by file extension; other files pass through unchanged.
+_DECOMPRESSORS = {".gz": gzip.decompress, ".bz2": bz2.decompress, ".deflate": zlib.decompress, ".xz": lzma.decompress}
+_CODEC_SUFFIX = r"\.(gz|bz2|deflate|xz)\z"
+
+
+@F.pandas_udf(BinaryType())
+def decompress_by_extension(path: pd.Series, content: pd.Series) -> pd.Series:
+    """Each file's bytes decompressed with the codec its extension names."""
+
+    def one(name: str, data: bytes) -> bytes:
+        for suffix, decompress in _DECOMPRESSORS.items():
+            if name.endswith(suffix):
+                return decompress(data)
+        return data
+
+    return pd.Series([one(name, data) for name, data in zip(path, content)])
+
+
+def decompress_files(files: DataFrame) -> DataFrame:
+    """``path, line_number, line`` for the decompressed text of a table of files.
+
+    The codec comes from each path's extension, which is dropped from the
+    reported path.  Lines end at LF, CR or CRLF; a final terminator adds no
+    line.  Each file is one row, so line numbers come from its own explode,
+    with no shuffle.
+    """
+    plain = files.select("path", decompress_by_extension("path", "content").alias("text"))
+    pieces = explode_line_pieces(plain, "text", keep=["path"])
+    return pieces.select(
+        F.regexp_replace("path", _CODEC_SUFFIX, "").alias("path"),
+        (F.col("pos") + 1).cast("bigint").alias("line_number"),
+        piece_text("raw").alias("line"),
+    )
+
+
+def recompress_files(files: DataFrame, output: str, codec: str) -> DataFrame:
+    """Recompress a table of compressed text files: lines written with ``codec``.
+
+    An unknown codec name is rejected before anything runs.  The output keeps
+    the bag of lines, not file names or line endings.  Returns the lines:
+    ``path`` (without its codec suffix), ``line_number``, ``line``.
+    """
+    check_text_codec(codec)
+    lines = decompress_files(files).checkpoint(eager=True)
+    write_lines(lines, output, column="line", compression=codec)
+    return lines
+
+
+def recompress_text_files(spark: SparkSession, tables_dir: str, codec: str = "bzip2") -> DataFrame:
+    """The gzip files of the small-file table, decompressed and written with ``codec``."""
+    gz = tables.small_files(spark, tables_dir).where(F.col("path").endswith(".gz"))
+    return recompress_files(gz, workspace.new_output_dir(spark, "recompressed"), codec)
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_number``, 1-based within each file, in file order."""
     ordered = lines.withColumn("_seq", F.monotonically_increasing_id())

@@ -169,3 +169,20 @@ def test_ingest_observation_files(spark, local_root):
     rows = sorted((r.source_file, r.line_offset, len(r.value)) for r in df.collect())
     assert rows == [("in/011990-99999.txt", 0, 105), ("in/011990-99999.txt", 106, 50)]
     assert all(r.received_at is not None for r in df.collect())
+
+
+def test_recompress_files_from_table_keeps_hidden_names(spark, out_dir):
+    # Made-up compressed files; one has a hidden name and must still be read.
+    rows = [
+        ("d/.h.txt.gz", bytearray(gzip.compress(b"h1\r\nh2\n"))),
+        ("d/a.txt.gz", bytearray(gzip.compress(b"a1\n\na3"))),
+        ("d/e.txt.gz", bytearray(gzip.compress(b""))),
+    ]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    got = file_jobs.recompress_files(files, out_dir, "gzip").collect()
+    assert sorted((r.path, r.line_number, r.line) for r in got) == [
+        ("d/.h.txt", 1, "h1"), ("d/.h.txt", 2, "h2"), ("d/a.txt", 1, "a1"), ("d/a.txt", 2, ""), ("d/a.txt", 3, "a3"),
+    ]
+    assert sorted(r.value for r in spark.read.text(out_dir).collect()) == ["", "a1", "a3", "h1", "h2"]
+    with pytest.raises(ValueError):
+        file_jobs.recompress_files(files, out_dir + "-x", "rar")
