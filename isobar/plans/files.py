@@ -6,15 +6,8 @@ table of files (``path, content``) take its DataFrame.
 
 from __future__ import annotations
 
-import bz2
-import gzip
-import lzma
-import zlib
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from isobar import workspace
 from isobar.functions.text import code_point_hex, code_points, is_hidden
@@ -22,7 +15,7 @@ from isobar.sinks.containers import write_container
 from isobar.sinks.text import check_text_codec, write_lines
 from isobar.sources import tables
 from isobar.sources.containers import read_container
-from isobar.sources.files import select_matching_files
+from isobar.sources.files import CODEC_SUFFIX, decompress_by_extension, select_matching_files
 from isobar.sources.text import explode_line_pieces, piece_text, read_lines
 
 
@@ -69,24 +62,6 @@ def text_code_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_code_points(tables.small_files(spark, tables_dir))
 
 
-# Decompressors by file extension; other files pass through unchanged.
-_DECOMPRESSORS = {".gz": gzip.decompress, ".bz2": bz2.decompress, ".deflate": zlib.decompress, ".xz": lzma.decompress}
-_CODEC_SUFFIX = r"\.(gz|bz2|deflate|xz)\z"
-
-
-@F.pandas_udf(BinaryType())
-def decompress_by_extension(path: pd.Series, content: pd.Series) -> pd.Series:
-    """Each file's bytes decompressed with the codec its extension names."""
-
-    def one(name: str, data: bytes) -> bytes:
-        for suffix, decompress in _DECOMPRESSORS.items():
-            if name.endswith(suffix):
-                return decompress(data)
-        return data
-
-    return pd.Series([one(name, data) for name, data in zip(path, content)])
-
-
 def decompress_files(files: DataFrame) -> DataFrame:
     """``path, line_number, line`` for the decompressed text of a table of files.
 
@@ -98,7 +73,7 @@ def decompress_files(files: DataFrame) -> DataFrame:
     plain = files.select("path", decompress_by_extension("path", "content").alias("text"))
     pieces = explode_line_pieces(plain, "text", keep=["path"])
     return pieces.select(
-        F.regexp_replace("path", _CODEC_SUFFIX, "").alias("path"),
+        F.regexp_replace("path", CODEC_SUFFIX, "").alias("path"),
         (F.col("pos") + 1).cast("bigint").alias("line_number"),
         piece_text("raw").alias("line"),
     )

@@ -132,12 +132,13 @@ def lines_ordered_by_offset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_observation_files(spark: SparkSession, paths: str | list[str], relative_to: str | None = None) -> DataFrame:
     """Raw observation files as observation_lines rows.
 
-    One row per line of plain text files under a file, folder or glob:
-    ``source_file``, ``line_offset`` (bytes from the start of the file),
-    ``value`` and ``received_at``, the file's modification time.  Write the
-    result as Parquet to feed every table-based job.
+    One row per line of the files under a file, folder or glob, compressed
+    ones decompressed by extension: ``source_file``, ``line_offset`` (bytes
+    from the start of the decompressed text), ``value`` and ``received_at``,
+    the file's modification time.  Write the result as Parquet to feed every
+    table-based job.
     """
-    lines = read_lines_with_offsets(spark, paths, relative_to=relative_to, with_times=True)
+    lines = read_lines_with_offsets(spark, paths, relative_to=relative_to, with_times=True, decompress=True)
     return lines.select(
         F.col("path").alias("source_file"),
         "line_offset",

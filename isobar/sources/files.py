@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import bz2
+import gzip
+import lzma
+import zlib
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -90,3 +96,21 @@ def read_matching_files(spark: SparkSession, glob: str, exclude_regex: str | Non
     if exclude_regex is not None:
         lines = lines.where(~matches_whole(F.col("path"), exclude_regex))
     return lines
+
+
+# Decompressors by file extension; other files pass through unchanged.
+_DECOMPRESSORS = {".gz": gzip.decompress, ".bz2": bz2.decompress, ".deflate": zlib.decompress, ".xz": lzma.decompress}
+CODEC_SUFFIX = r"\.(gz|bz2|deflate|xz)\z"
+
+
+@F.pandas_udf(BinaryType())
+def decompress_by_extension(path: pd.Series, content: pd.Series) -> pd.Series:
+    """Each file's bytes decompressed with the codec its extension names."""
+
+    def one(name: str, data: bytes) -> bytes:
+        for suffix, decompress in _DECOMPRESSORS.items():
+            if name.endswith(suffix):
+                return decompress(data)
+        return data
+
+    return pd.Series([one(name, data) for name, data in zip(path, content)])

@@ -186,3 +186,13 @@ def test_recompress_files_from_table_keeps_hidden_names(spark, out_dir):
     assert sorted(r.value for r in spark.read.text(out_dir).collect()) == ["", "a1", "a3", "h1", "h2"]
     with pytest.raises(ValueError):
         file_jobs.recompress_files(files, out_dir + "-x", "rar")
+
+
+def test_ingest_decompresses_by_extension(spark, local_root):
+    from lines import BASE_LINE
+    from isobar.plans.observations import ingest_observation_files
+
+    root, local = local_root
+    write_files(local, {"raw/a.txt.gz": gzip.compress((BASE_LINE + "\n" + BASE_LINE[:20] + "\n").encode())})
+    rows = sorted((r.source_file, r.line_offset, r.value) for r in ingest_observation_files(spark, root + "/raw", relative_to=root).collect())
+    assert rows == [("raw/a.txt.gz", 0, BASE_LINE), ("raw/a.txt.gz", 106, BASE_LINE[:20])]
