@@ -217,16 +217,20 @@ def test_lines_ordered_by_offset(spark, data_dir):
 
 def test_station_folders_prune_and_hold_their_rows(spark, data_dir, out_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
-    station_folders.write_by_station_year(tables.observation_lines(spark, tables_dir), f"{out_dir}/lines", f"{out_dir}/rejected")
-    back = station_folders.read_station_folders(spark, f"{out_dir}/lines")
+    lines = tables.observation_lines(spark, tables_dir)
+    station_folders.write_by_station_year(lines, out_dir)
+    back = station_folders.read_station_folders(spark, out_dir)
+    rejected = station_folders.read_rejected(spark, out_dir)
+    assert back.count() + rejected.count() == lines.count()
+    assert rejected.where("substring(value, 16, 4) RLIKE '^[0-9]{4}$'").count() == 0
     mismatched = back.where(
         (F.concat(F.substring("value", 5, 6), F.lit("-"), F.substring("value", 11, 5)) != F.col("station_id"))
         | (F.substring("value", 16, 4).cast("int") != F.col("year"))
     )
     assert mismatched.count() == 0
-    one = station_folders.read_station(spark, f"{out_dir}/lines", "000417-23190")
-    assert one.inputFiles() and all("station_id=000417-23190" in f for f in one.inputFiles())
-    assert station_folders.read_station(spark, f"{out_dir}/lines", "no-such-id").count() == 0
+    one = station_folders.read_station(spark, out_dir, "000417-23190")
+    assert one.inputFiles() and all("kind=lines/station_id=000417-23190/" in f for f in one.inputFiles())
+    assert station_folders.read_station(spark, out_dir, "no-such-id").count() == 0
 
 
 def test_secondary_sort_pairs_laws(spark, data_dir):
