@@ -282,3 +282,13 @@ def test_validation_tables_hold_every_row_once(spark, data_dir, out_dir):
     assert clean.count() + quarantine.count() == lines.count()
     assert clean.where("temperature IS NULL OR year IS NULL").count() == 0
     assert clean.columns[:3] == ["source_file", "line_offset", "station_id"]
+
+
+def test_command_line_runs_a_job(spark, data_dir, out_dir, capsys):
+    from isobar.__main__ import jobs, main
+
+    assert {"max_temperature_by_year", "lookup_probe_temperatures", "recompress_text_files"} <= set(jobs())
+    assert main(["max_temperature_by_year", os.path.join(data_dir, "sf0.001"), "--output", out_dir]) == 0
+    assert spark.read.parquet(out_dir).count() == 75
+    main(["list"])
+    assert "status_counts" in capsys.readouterr().out.split()
