@@ -1,7 +1,9 @@
 """Row-level operators on observation lines: parse, classify, filter, flag.
 
-All of them are narrow: they add or filter columns within each partition and
-never shuffle, so Spark fuses a chain of them with the scan into one stage.
+They are narrow: they add or filter columns within each partition and never
+shuffle, so Spark fuses a chain of them with the scan into one stage.  The one
+exception, :func:`spread_narrow_input`, reshuffles only an input with fewer
+splits than the cluster has cores.
 """
 
 from __future__ import annotations

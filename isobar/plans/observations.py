@@ -1,7 +1,8 @@
 """Record-level jobs over observation lines: parse, classify, validate, flag.
 
-These jobs are narrow: one scan, column expressions and filters, no
-shuffle.  They return DataFrames for a caller to write or aggregate further.
+Most of these jobs are narrow: one scan, column expressions and filters, no
+shuffle.  The exceptions are the global sort by byte offset and the offset
+reader behind ingestion, which sums line lengths per file.
 """
 
 from __future__ import annotations
