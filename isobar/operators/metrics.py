@@ -1,7 +1,7 @@
 """Aggregations over parsed observation lines.
 
-Every aggregate here is a built-in ``max``, ``min``, ``count`` or ``count_if``,
-so Spark computes it in two phases: a partial aggregate inside each task and
+Every aggregate here is a built-in (``max``, ``min``, ``count``, ``count_if``,
+``sum``, ``max_by``), so Spark computes it in two phases: a partial aggregate inside each task and
 a final one after the shuffle.  Only one row per group and task crosses the
 network, which keeps a hot station or year from overloading one reducer.
 """
