@@ -70,6 +70,12 @@ def delete_tree(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that a folder and those above it exist."""
+    p, fs = _hadoop_path(spark, path)
+    fs.mkdirs(p)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     s, fs = _hadoop_path(spark, src)
     d = _jvm(spark).org.apache.hadoop.fs.Path(dst)
