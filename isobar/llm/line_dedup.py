@@ -7,7 +7,8 @@ word settles the edit distance: it is one if both lines lack the word at the
 same place, or if one of them lacks none.
 
 Most lines are like no other, and an edit leaves one half of a line as it was.
-So halves are counted first, and only lines that share a half emit variants.
+So halves are counted first, and only lines that share a half emit variants,
+without the words of the other half in turn.
 The repeated halves are kept in a bit filter of fixed size; a false hit costs a
 few needless variants, never a wrong result.
 """
@@ -15,14 +16,15 @@ few needless variants, never a wrong result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh64_intdigest
 
 from isobar.llm.tables import saved, utf8
 
@@ -30,42 +32,48 @@ from isobar.llm.tables import saved, utf8
 MIN_WORDS = 5
 #: Bits of the filter, as a power of two; it takes 16 MB.
 FILTER_BITS = 27
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
+#: Bytes of text that a task hashes together; a longer text is hashed on its own.
+BYTES_AT_ONCE = 1 << 16
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+_WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
 class Lines:
-    """The lines of one text that have ``MIN_WORDS`` words or more, with hashes of parts of them.
+    """The lines of some texts that have ``MIN_WORDS`` words or more, with hashes of parts of them.
 
-    A run of words is hashed as a polynomial, so that the hash of a line
-    without its i-th word comes from running sums, however long the line is.
+    Words are hashed as polynomials of their bytes, and runs of words as
+    polynomials of those, so that the hash of a line without its i-th word
+    comes from running sums, however long the line is.
     """
 
-    def __init__(self, text: bytes) -> None:
-        lines = [line.split() for line in text.split(b"\n")]
-        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-        self.numbers = np.flatnonzero(lengths >= MIN_WORDS)
-        self.lengths = lengths[self.numbers]
+    def __init__(self, texts: list[bytes]) -> None:
+        data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
+        edges = np.flatnonzero(np.diff(_WHITE_SPACE[data])) + 1
+        starts, stops = edges[::2], edges[1::2]
+        before = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
+        lengths = np.diff(before)  # words in each line
+        lines = np.flatnonzero(lengths >= MIN_WORDS)
+        first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in texts)])
+        #: Which text a line belongs to, and its number there.
+        self.texts = np.searchsorted(first_lines, lines, side="right") - 1
+        self.numbers = lines - first_lines[self.texts]
+        self.lengths = lengths[lines]
         self.starts = np.cumsum(self.lengths) - self.lengths
-        count = int(self.lengths.sum())
-        words = np.fromiter((xxh64_intdigest(word) for i in self.numbers for word in lines[i]), np.uint64, count)
         #: The place of each word within its line.
-        self.places = np.arange(count) - np.repeat(self.starts, self.lengths)
-        self.powers = np.ones(int(self.lengths.max(initial=0)) + 1, np.uint64)
-        self.powers[1:] = _BASE
-        self.powers = np.multiply.accumulate(self.powers)
-        self.inverses = np.ones_like(self.powers)
-        self.inverses[1:] = _INVERSE
-        self.inverses = np.multiply.accumulate(self.inverses)
-        self.sums = np.zeros(count + 1, np.uint64)
-        np.cumsum(words * self.powers[self.places], out=self.sums[1:])
+        self.places = np.arange(self.lengths.sum()) - np.repeat(self.starts, self.lengths)
+        kept = np.repeat(lengths >= MIN_WORDS, lengths)
+        words = _run_hashes(data, starts[kept], stops[kept])
+        self.inverses = _powers(_INVERSE, int(self.lengths.max(initial=0)))
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * _powers(_BASE, int(self.lengths.max(initial=0)))[self.places], out=self.sums[1:])
 
     def whole(self) -> np.ndarray:
         return _mixed(self.sums[self.starts + self.lengths] - self.sums[self.starts], self.lengths)
 
     def halves(self) -> np.ndarray:
-        """Four hashes for each line: both halves as the longer or the shorter of two lines would be halved.
+        """Four hashes for each line: its first and last half, as the longer and as the shorter of two lines is halved.
 
         Of two lines that differ by a word at most, the longer is halved as if
         it had the shorter's length, so an edit in one half leaves the other.
@@ -78,10 +86,15 @@ class Lines:
             found.append(_mixed(ending, 4 * length + 1))
         return np.stack(found, axis=1)
 
-    def without_each_word(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(line, place, hash) of each of the ``chosen`` lines without the word at each place."""
+    def without_each_word(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(line, place, hash) of lines without the word at each place where an edit can be.
+
+        ``shared`` says which of a line's ``halves`` another line has too; the edit is then in the other half.
+        """
         line_of = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        at = np.flatnonzero(chosen[line_of])
+        late = np.where(shared[:, 0] | shared[:, 2], (self.lengths - 1) // 2, self.lengths)
+        early = np.where(shared[:, 1] | shared[:, 3], self.lengths // 2, -1)
+        at = np.flatnonzero((self.places >= late[line_of]) | (self.places <= early[line_of]))
         line_of = line_of[at]
         before = self.sums[at] - self.sums[self.starts[line_of]]
         after = self.sums[self.starts[line_of] + self.lengths[line_of]] - self.sums[at + 1]
@@ -93,6 +106,28 @@ def _mixed(sums: np.ndarray, length: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * _MIX
 
 
+def _powers(base: np.uint64, most: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, ... ``most``."""
+    powers = np.full(most + 1, base)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+def _run_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its stop."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * _powers(_BASE, len(data) - 1), out=sums[1:])
+    return _mixed((sums[stops] - sums[starts]) * _powers(_INVERSE, len(data) - 1)[starts], stops - starts)
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, Lines]]:
+    """The ids and lines of a batch, some texts at a time."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // BYTES_AT_ONCE)) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+        ids, texts = batch.slice(start, stop - start).columns
+        yield ids, Lines(texts.to_pylist())
+
+
 def _hashed_lines(docs: DataFrame, id_col: str) -> DataFrame:
     """(id, line, whole, halves) of every line that is long enough."""
     schema = T.StructType([
@@ -104,15 +139,15 @@ def _hashed_lines(docs: DataFrame, id_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Lines(text.as_py()) for text in batch.column(1)]
-            halves = np.concatenate([lines.halves() for lines in found]).view(np.int64)
-            columns = [
-                batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(lines.numbers) for lines in found]))),
-                pa.array(np.concatenate([lines.numbers for lines in found]).astype(np.int32)),
-                pa.array(np.concatenate([lines.whole() for lines in found]).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(halves) + 1, dtype=np.int32) * 4), pa.array(halves.ravel())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            for ids, lines in _parts(batch):
+                halves = lines.halves().view(np.int64)
+                columns = [
+                    ids.take(pa.array(lines.texts)),
+                    pa.array(lines.numbers.astype(np.int32)),
+                    pa.array(lines.whole().view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(halves) + 1, dtype=np.int32) * 4), pa.array(halves.ravel())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
@@ -129,7 +164,7 @@ def _repeated_halves(distinct: DataFrame) -> np.ndarray:
 
 
 def _variants(docs: DataFrame, id_col: str, repeated: np.ndarray) -> DataFrame:
-    """(id, line, whole, variant, place) of every line that may be like another, without each of its words."""
+    """(id, line, whole, variant, place) of every line that may be like another, without each word that the other may lack."""
     schema = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType),
         T.StructField("line", T.IntegerType()),
@@ -141,20 +176,18 @@ def _variants(docs: DataFrame, id_col: str, repeated: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in enumerate(batch.column(1)):
-                lines = Lines(text.as_py())
+            for ids, lines in _parts(batch):
                 bits = lines.halves() >> np.uint64(64 - FILTER_BITS)
-                hit = (shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).any(axis=1)
-                if hit.any():
-                    line_of, places, variants = lines.without_each_word(hit)
-                    columns = [
-                        batch.column(0).take(pa.array(np.full(len(places), row))),
-                        pa.array(lines.numbers[line_of].astype(np.int32)),
-                        pa.array(lines.whole()[line_of].view(np.int64)),
-                        pa.array(variants.view(np.int64)),
-                        pa.array(places.astype(np.int32)),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+                hits = shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1
+                line_of, places, variants = lines.without_each_word(hits.astype(bool))
+                columns = [
+                    ids.take(pa.array(lines.texts[line_of])),
+                    pa.array(lines.numbers[line_of].astype(np.int32)),
+                    pa.array(lines.whole()[line_of].view(np.int64)),
+                    pa.array(variants.view(np.int64)),
+                    pa.array(places.astype(np.int32)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
