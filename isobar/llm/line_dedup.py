@@ -19,10 +19,9 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +31,7 @@ from isobar.llm.tables import saved, utf8
 MIN_WORDS = 5
 #: Bits of the filter, as a power of two; it takes 16 MB.
 FILTER_BITS = 27
-#: Bytes of text that a task hashes together; a longer text is hashed on its own.
+#: Bytes of text that a task hashes together; a longer text is hashed in blocks of this size.
 BYTES_AT_ONCE = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -114,10 +113,17 @@ def _powers(base: np.uint64, most: int) -> np.ndarray:
 
 
 def _run_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A hash of the bytes from each start to its stop."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * _powers(_BASE, len(data) - 1), out=sums[1:])
-    return _mixed((sums[stops] - sums[starts]) * _powers(_INVERSE, len(data) - 1)[starts], stops - starts)
+    """A hash of the bytes from each start to its stop, the runs being in order; long data is hashed in blocks."""
+    found = np.zeros(len(starts), np.uint64)
+    cuts = np.flatnonzero(np.diff(starts // BYTES_AT_ONCE)) + 1
+    for first, last in pairwise([0, *cuts.tolist(), len(starts)]):
+        if first < last:
+            start, stop = starts[first:last] - starts[first], stops[first:last] - starts[first]
+            block = data[starts[first] : stops[last - 1]]
+            sums = np.zeros(len(block) + 1, np.uint64)
+            np.cumsum((block + np.uint64(1)) * _powers(_BASE, len(block) - 1), out=sums[1:])
+            found[first:last] = (sums[stop] - sums[start]) * _powers(_INVERSE, len(block) - 1)[start]
+    return _mixed(found, stops - starts)
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, Lines]]:
@@ -227,15 +233,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-@F.pandas_udf(T.StringType())
-def _without_lines(texts: pd.Series, lines: pd.Series) -> pd.Series:
-    def cut(text: str, numbers) -> str:
-        if numbers is None:
-            return text
-        gone = set(numbers)
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-
-    return pd.Series([cut(text, numbers) for text, numbers in zip(texts, lines)], dtype=object)
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """The text without the lines of these numbers."""
+    kept = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    joined = lambda lines: F.array_join(F.transform(kept(lines), lambda i: F.get(lines, i)), "\n")
+    return F.transform(F.array(F.split(text, "\n", -1)), joined)[0]  # so the text is split once, not for each line
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -246,7 +248,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     are treated alike.
     """
     gone = repeated_lines(docs, id_col, text_col).select(F.col(id_col).alias("_gone_id"), F.col("lines").alias("_gone_lines"))
-    kept = [F.col(f"`{name}`") if name != text_col else _without_lines(F.col(text_col), F.col("_gone_lines")).alias(text_col) for name in docs.columns]
+    left = F.when(F.col("_gone_lines").isNull(), F.col(text_col)).otherwise(_without_lines(F.col(text_col), F.col("_gone_lines")))
+    kept = [left.alias(name) if name == text_col else F.col(f"`{name}`") for name in docs.columns]
     return (
         docs.join(gone, F.col(id_col) == F.col("_gone_id"), "left")
         .select(*kept, "_gone_lines")
