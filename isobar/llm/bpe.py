@@ -14,7 +14,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -24,6 +24,7 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 #: Encoded words that a worker keeps between batches.
 CACHED_WORDS = 600_000
@@ -55,6 +56,7 @@ class WordBPE:
     """A word-level BPE vocabulary, built from the text of its ``tokenizers`` JSON file."""
 
     def __init__(self, definition: str) -> None:
+        self.definition = definition
         spec = json.loads(definition)
         model = spec["model"]
         self.end = model["end_of_word_suffix"]
@@ -164,6 +166,17 @@ class WordBPE:
             return _WHITE_SPACE.split(text)
         return text.split()
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
+
+    def _words(self, chunk: str) -> list[str]:
+        """A chunk's words; characters too new for Python's Unicode tables are left to the ``tokenizers`` library's."""
+        if chunk.isascii() or "Cn" not in map(unicodedata.category, chunk):
+            return self.word_pattern.findall(chunk)
+        text = self._tokenizer.normalizer.normalize_str(chunk)
+        return [text[start:stop] for _, (start, stop) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; the special tokens' own strings in a text are encoded as those tokens."""
         split = []
@@ -177,7 +190,7 @@ class WordBPE:
         cache = self._cache
         if not cache:
             cache.update((_SPECIAL + token, np.array([i], "<u4").tobytes()) for token, i in self.special.items())
-        new = {chunk: self.word_pattern.findall(chunk) for chunk in set(chain.from_iterable(split)).difference(cache)}
+        new = {chunk: self._words(chunk) for chunk in set(chain.from_iterable(split)).difference(cache)}
         words = self.encode_words(set(chain.from_iterable(new.values())).difference(cache))
         cache.update((word, np.array(ids, "<u4").tobytes()) for word, ids in words.items())
         cache.update((chunk, b"".join(map(cache.__getitem__, found))) for chunk, found in new.items() if found != [chunk])
