@@ -142,9 +142,7 @@ def yearly_quality_summary(parsed: DataFrame) -> DataFrame:
 def counters_from_summary(summary: DataFrame) -> DataFrame:
     """``counter_group, counter_name, value`` rows from a yearly quality summary."""
     totals = summary.agg(
-        F.sum("lines").alias("lines"),
-        F.sum("malformed").alias("malformed"),
-        F.sum("missing").alias("missing"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("lines", "malformed", "missing")),
     )
 
     def entry(group: str, name: str, column: str) -> Column:

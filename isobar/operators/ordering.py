@@ -105,24 +105,17 @@ def sample_boundaries(
     partitions: int,
     key: str = "temperature",
     rate: float = 0.1,
-    max_samples: int = 10_000,
-    max_splits: int = 10,
     seed: int = 17,
 ) -> DataFrame:
     """``boundary_index, key`` of the n-1 range boundaries a key sample suggests.
 
-    Keys are sampled at ``rate`` from at most ``max_splits`` input partitions
-    and capped at ``max_samples``; the boundaries are the sample's
-    i/n-quantiles.  The sample, not the data, is what gets ranked.
+    Keys are sampled at ``rate`` from all of the input, so the boundaries hold
+    for sorted input too.  They are the sample's i/n-quantiles, merged from
+    small summaries that each task makes of its part.
     """
     if partitions < 2:
         raise ValueError("a total order over fewer than two partitions has no boundaries")
-    sampled = (
-        df.select(key)
-        .where(F.spark_partition_id() < max_splits)
-        .sample(fraction=rate, seed=seed)
-        .limit(max_samples)
-    )
+    sampled = df.select(key).sample(fraction=rate, seed=seed)
     points = [i / partitions for i in range(1, partitions)]
-    quantiles = sampled.agg(F.percentile_approx(F.col(key), points, max_samples).alias("q"))
+    quantiles = sampled.agg(F.percentile_approx(F.col(key), points, 10_000).alias("q"))
     return quantiles.select(F.posexplode("q").alias("boundary_index", key))

@@ -1,9 +1,7 @@
 """Row-level operators on observation lines: parse, classify, filter, flag.
 
 They are narrow: they add or filter columns within each partition and never
-shuffle, so Spark fuses a chain of them with the scan into one stage.  The one
-exception, :func:`spread_narrow_input`, reshuffles only an input with fewer
-splits than the cluster has cores.
+shuffle, so Spark fuses a chain of them with the scan into one stage.
 """
 
 from __future__ import annotations
@@ -61,13 +59,14 @@ def classify_observations(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("status", obs.status())
 
 
-def filter_valid(parsed: DataFrame, value: str = "value") -> DataFrame:
+def filter_valid(parsed: DataFrame, value: str = "value", allow_unsigned: bool = False) -> DataFrame:
     """Keep well-formed, non-missing readings of acceptable quality.
 
     The test runs on the raw line, so the scan filters before any field is
-    parsed and each kept line is parsed once.
+    parsed and each kept line is parsed once.  ``allow_unsigned`` is to be the
+    same as for :func:`parse_observations`.
     """
-    return parsed.where(obs.is_valid_line(value))
+    return parsed.where(obs.is_valid_line_lenient(value) if allow_unsigned else obs.is_valid_line(value))
 
 
 def flag_suspect_readings(valid: DataFrame, threshold: int = obs.SUSPECT_THRESHOLD) -> DataFrame:
@@ -88,20 +87,6 @@ def key_by_temperature(valid: DataFrame) -> DataFrame:
     return valid.select("temperature", "value")
 
 
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the input has fewer splits than cores.
-
-    A table stored as one large row group arrives as a single split, and a
-    CPU-heavy, map-only step over it (compressing a container, say) would run
-    on one core.  Inputs with at least as many splits as the cluster has cores
-    are returned unchanged, so large inputs are never reshuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 # Columns of the clean table and of the quarantine of a validation run.
 CLEAN_COLUMNS = ["source_file", "line_offset", "station_id", "year", "temperature", "quality", "value", "received_at"]
 QUARANTINE_COLUMNS = ["source_file", "line_offset", "value", "received_at", "reason"]

@@ -32,6 +32,8 @@ def pack_files(files: DataFrame, path: str, codec: str = "none") -> None:
 
 
 def read_packed_files(spark: SparkSession, path: str) -> DataFrame:
+    if not workspace.list_files(spark, path):  # no file was visible
+        return spark.createDataFrame([], "path string, content binary")
     return read_container(spark, path).select(F.col("key").alias("path"), F.col("value").alias("content"))
 
 

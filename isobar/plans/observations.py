@@ -21,6 +21,11 @@ from isobar.sources.text import read_lines_with_offsets
 
 log = logging.getLogger("isobar")
 
+VALIDATED_SCHEMA = (
+    "source_file string, line_offset bigint, station_id string, year int, temperature int, quality string, "
+    "value string, received_at timestamp_ntz, reason string, outcome string"
+)
+
 
 def parse_observations(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """``station_id, year, temperature, quality, value`` for every line."""
@@ -87,15 +92,21 @@ def quarantine_malformed(lines: DataFrame, output: str) -> None:
     rows.select(*records.CLEAN_COLUMNS, "reason", "outcome").write.partitionBy("outcome").parquet(output)
 
 
+def _read_validated(spark: SparkSession, output: str) -> DataFrame:
+    if not workspace.exists(spark, output):  # nothing has arrived yet
+        return spark.createDataFrame([], VALIDATED_SCHEMA)
+    return spark.read.schema(VALIDATED_SCHEMA).parquet(output)
+
+
 def read_clean(spark: SparkSession, output: str) -> DataFrame:
     """The clean table of a validation run: parsed, well-formed lines."""
-    rows = spark.read.parquet(output)
+    rows = _read_validated(spark, output)
     return rows.where(F.col("outcome") == records.CLEAN).select(*records.CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The quarantine of a validation run: malformed lines with origin and reason."""
-    rows = spark.read.parquet(output)
+    rows = _read_validated(spark, output)
     return rows.where(F.col("outcome") == records.QUARANTINE).select(*records.QUARANTINE_COLUMNS)
 
 

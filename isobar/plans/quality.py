@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.functions import observations as obs
-from isobar.operators import metrics, ordering, records
+from isobar.operators import metrics, records
 from isobar.plans import sql_fragments as sql
 from isobar.sources import tables
 
@@ -62,12 +62,10 @@ def latest_observation_per_station(spark: SparkSession, tables_dir: str) -> Data
     When several readings share that time, the highest one is reported.
     """
     timed = records.with_observation_time(_valid(spark, tables_dir)).where(F.col("observed_at").isNotNull())
-    latest = ordering.first_per_group(
-        timed.select("station_id", "observed_at", "temperature"),
-        "station_id",
-        [F.col("observed_at").desc(), F.col("temperature").desc()],
+    latest = timed.groupBy("station_id", "observed_at").agg(F.max("temperature").alias("temperature"))
+    return latest.groupBy("station_id").agg(
+        F.max("observed_at").alias("observed_at"), F.max_by("temperature", "observed_at").alias("temperature")
     )
-    return latest.select("station_id", "observed_at", "temperature")
 
 
 def duplicate_observation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from isobar.sinks.folders import replace_output
 from isobar.sinks.text import write_delimited
 from isobar.plans import sql_fragments as sql
 from isobar.sources import tables
-from isobar.sources.text import LINE_SCHEMA
+from isobar.sources.text import read_written_lines
 
 
 def station_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def write_delimited_text(spark: SparkSession, tables_dir: str, compression: str
     """The station table as 'station_id TAB station_name' lines, read back."""
     out = workspace.new_output_dir(spark, "stations-text")
     write_delimited(station_table(spark, tables_dir), out, ["station_id", "station_name"], compression=compression)
-    return spark.read.schema(LINE_SCHEMA).text(out).select(F.col("value").alias("line"))
+    return read_written_lines(spark, out).select(F.col("value").alias("line"))
 
 
 def join_records_with_station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def read_named_records(spark: SparkSession, path: str) -> DataFrame:
     Listed ids are 12 characters and names exactly 29, so the fields are cut
     by position: a tab inside a name or a line cannot shift them.
     """
-    text = spark.read.schema(LINE_SCHEMA).text(path)
+    text = read_written_lines(spark, path)
     return text.select(
         F.substring("value", 1, 12).alias("station_id"),
         F.substring("value", 14, st.NAME_WIDTH).alias("station_name"),

@@ -9,10 +9,11 @@ whatever the input size.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from isobar import workspace
 from isobar.functions import observations as obs
@@ -35,7 +36,7 @@ def yearly_max(lines: DataFrame) -> DataFrame:
 
 def write_yearly_max(result: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """'year TAB max_temperature' lines, gzip-compressed, one file."""
-    write_delimited(result.coalesce(1), path, ["year", "max_temperature"], compression="gzip", mode=mode)
+    write_delimited(result, path, ["year", "max_temperature"], compression="gzip", num_files=1, mode=mode)
 
 
 def read_yearly_max(spark: SparkSession, path: str) -> DataFrame:
@@ -63,13 +64,25 @@ def max_temperature_with_counters(spark: SparkSession, tables_dir: str) -> DataF
     return metrics.counters_from_summary(summary)
 
 
-SUSPECT_SCHEMA = StructType(
-    [
-        StructField("year", IntegerType()),
-        StructField("max_temperature", IntegerType()),
-        StructField("suspect_count", LongType()),
-    ]
-)
+def append_job_counters(spark: SparkSession, tables_dir: str, job_id: str = "job_1800000000000_0001") -> DataFrame:
+    """Run the yearly-maximum job and add its counters to the job history, as the job's next attempt.
+
+    The counters are added only once the maximum is written, so a failed run leaves none.
+    """
+    counters = max_temperature_with_counters(spark, tables_dir)
+    history = tables.job_counters(spark, tables_dir)
+    attempts = history.where(F.col("job_id") == job_id).agg(F.max("attempt")).first()[0] or 0
+    added = counters.select(
+        F.lit(job_id).alias("job_id"),
+        F.lit(attempts + 1).alias("attempt"),
+        "counter_group",
+        "counter_name",
+        "value",
+        F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz").alias("finished_at"),
+    )
+    out = workspace.new_output_dir(spark, "job-history")
+    history.unionByName(added).write.parquet(out)
+    return spark.read.schema(tables.JOB_COUNTERS).parquet(out)
 
 
 def max_temperature_by_year_with_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,13 +93,10 @@ def max_temperature_by_year_with_suspects(spark: SparkSession, tables_dir: str)
     same aggregation, and their total is the ``OVER_20`` counter.
     """
     lines = tables.observation_lines(spark, tables_dir).where(obs.is_valid_line_lenient("value"))
-    per_year = metrics.max_and_suspects_by_year(records.parse_lenient(lines))
-    counter = Observation("max_temperature_counters")
-    observed = per_year.observe(counter, F.sum("suspect_count").alias("OVER_20"))
-    out = workspace.new_output_dir(spark, "max-temperature-early")
-    write_delimited(observed.coalesce(1), out, ["year", "max_temperature", "suspect_count"], compression="gzip")
-    log.info("Temperature OVER_20=%s", counter.get.get("OVER_20"))
-    return read_delimited(spark, out, SUSPECT_SCHEMA)
+    per_year = metrics.max_and_suspects_by_year(records.parse_lenient(lines)).checkpoint(eager=True)
+    write_yearly_max(per_year, workspace.new_output_dir(spark, "max-temperature-early"))
+    log.info("Temperature OVER_20=%s", per_year.agg(F.sum("suspect_count")).first()[0] or 0)
+    return per_year.select("year", "max_temperature", "suspect_count")
 
 
 def hottest_reading_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +109,7 @@ def hottest_reading_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = records.filter_valid(records.parse_observations(tables.observation_lines(spark, tables_dir)))
     hottest = ordering.first_per_group(valid.select("year", "temperature"), "year", [F.col("temperature").desc()])
     out = workspace.new_output_dir(spark, "hottest-reading-per-year")
-    write_delimited(hottest.coalesce(1), out, ["year", "temperature"])
+    write_delimited(hottest, out, ["year", "temperature"], num_files=1)
     schema = StructType([StructField("year", IntegerType()), StructField("temperature", IntegerType())])
     return read_delimited(spark, out, schema)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from isobar import workspace
-from isobar.functions.text import glob_to_regex, matches_whole
+from isobar.functions.text import glob_to_regex, is_hidden, matches_whole
 
 WHOLE_FILE_SCHEMA = StructType(
     [
@@ -34,12 +34,27 @@ def relative_path(path: Column, root: str | None) -> Column:
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
+def decoded_path(file_path: Column) -> Column:
+    """A path from Spark's file metadata, where it is URL-encoded, as it is in storage."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
+
+def with_hidden_folders(tree: list[tuple], patterns: list[str]) -> list[str]:
+    """The patterns and those folders below them that Spark's own listing leaves out.
+
+    Only a file's own name decides whether it is hidden, not its folder's.
+    """
+    name = lambda path: path.rstrip("/").rsplit("/", 1)[-1]
+    skipped = [path for path, is_folder, *_ in tree if is_folder and (name(path).startswith(".") or name(path).startswith("_") and "=" not in name(path))]
+    return patterns + [path for path in skipped if path not in patterns]
+
+
 def read_whole_files(
     spark: SparkSession, paths: str | list[str], relative_to: str | None = None, with_times: bool = False
 ) -> DataFrame:
     """One unsplit row per file: ``path string, content binary, length bigint``.
 
-    Content is byte for byte, never decompressed.  Hidden files (names
+    Content is byte for byte, never decompressed.  Hidden files (own names
     starting with '_' or '.') are skipped.  Spark's ``binaryFile`` source reads
     the files in parallel but plans no task for a zero-length file, so those
     are added back from the file listing, which carries only their paths.  A
@@ -48,10 +63,11 @@ def read_whole_files(
     time.
     """
     patterns = [paths] if isinstance(paths, str) else list(paths)
+    tree = [entry for pattern in patterns for entry in workspace.list_tree(spark, pattern)]
     data = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(patterns)
+        .load(with_hidden_folders(tree, patterns))
         .select(
             F.col("path"),
             F.col("content"),
@@ -59,16 +75,11 @@ def read_whole_files(
             F.to_utc_timestamp("modificationTime", spark.conf.get("spark.sql.session.timeZone")).cast("timestamp_ntz").alias("modified_at"),
         )
     )
-    empty = [
-        (path, bytearray(), 0, modified)
-        for pattern in patterns
-        for path, size, modified in workspace.list_files(spark, pattern, with_times=True)
-        if size == 0
-    ]
+    empty = [(path, bytearray(), 0, modified) for path, is_folder, size, modified in tree if not is_folder and not size]
     if empty:
         data = data.unionByName(spark.createDataFrame(empty, TIMED_FILE_SCHEMA))
     columns = ["content", "length"] + (["modified_at"] if with_times else [])
-    return data.select(relative_path(F.col("path"), relative_to).alias("path"), *columns)
+    return data.where(~is_hidden("path")).select(relative_path(F.col("path"), relative_to).alias("path"), *columns)
 
 
 def select_matching_files(files: DataFrame, glob: str, exclude_regex: str | None = None, path_col: str = "path") -> DataFrame:
@@ -92,7 +103,7 @@ def read_matching_files(spark: SparkSession, glob: str, exclude_regex: str | Non
     are qualified (``file:/...``, ``hdfs://...``) as Spark reports them.
     Returns ``path string, value string``.
     """
-    lines = spark.read.schema("value string").text(glob).select(F.col("_metadata.file_path").alias("path"), "value")
+    lines = spark.read.schema("value string").text(glob).select(decoded_path(F.col("_metadata.file_path")).alias("path"), "value")
     if exclude_regex is not None:
         lines = lines.where(~matches_whole(F.col("path"), exclude_regex))
     return lines

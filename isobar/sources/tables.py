@@ -35,6 +35,7 @@ STATION_LINES = StructType(
 )
 
 PAIR_LINES = STATION_LINES
+RESENT_LINES = OBSERVATION_LINES
 
 SMALL_FILES = StructType(
     [
@@ -65,6 +66,7 @@ TEMPERATURE_PROBES = StructType(
 
 SCHEMAS: dict[str, StructType] = {
     "observation_lines": OBSERVATION_LINES,
+    "resent_lines": RESENT_LINES,
     "station_lines": STATION_LINES,
     "pair_lines": PAIR_LINES,
     "small_files": SMALL_FILES,
@@ -86,6 +88,10 @@ def observation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "observation_lines")
 
 
+def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "resent_lines")
+
+
 def station_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "station_lines")
 

@@ -146,6 +146,19 @@ def list_files(spark: SparkSession, pattern: str, skip_hidden: bool = True, with
     return sorted(found)
 
 
+def list_tree(spark: SparkSession, pattern: str) -> list[tuple[str, bool, int, datetime.datetime]]:
+    """(path, is a folder, length, UTC modification time) of all that lies under a file, folder or glob, hidden or not."""
+    root, fs = _hadoop_path(spark, pattern)
+    found, pending = [], list(fs.globStatus(root) or [])
+    while pending:
+        status = pending.pop()
+        modified = datetime.datetime.fromtimestamp(status.getModificationTime() / 1000, datetime.timezone.utc)
+        found.append((status.getPath().toString(), bool(status.isDirectory()), int(status.getLen()), modified.replace(tzinfo=None)))
+        if status.isDirectory():
+            pending += fs.listStatus(status.getPath())
+    return sorted(found)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of a path (``file:/...``, ``hdfs://...``)."""
     p, fs = _hadoop_path(spark, path)

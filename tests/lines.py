@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isobar.sources import tables
 
-# A made-up 105-character observation line in the fixed-width layout:
+# A 105-character observation line in the fixed-width layout, as textbooks on the format quote it:
 # station 011990-99999, 1950-05-15 18:00, reading -0011 of quality 1.
 BASE_LINE = (
     "0043011990999991950051518004+68750+023550FM-12+038299999"

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from isobar import workspace
 from isobar.plans import (
+    climate,
+    deliveries,
     files,
     observations,
     pairs,
@@ -23,6 +25,11 @@ from isobar.sources import tables
 
 # Each job with the reference SQL that states its result.
 JOBS = {
+    "resent_file_differences": (deliveries.resent_file_differences, deliveries.RESENT_FILE_DIFFERENCES_SQL),
+    "apply_resent_files": (deliveries.apply_resent_files, deliveries.APPLY_RESENT_FILES_SQL),
+    "restate_yearly_max": (deliveries.restate_yearly_max, deliveries.RESTATE_YEARLY_MAX_SQL),
+    "station_record_highs": (climate.station_record_highs, climate.STATION_RECORD_HIGHS_SQL),
+    "monthly_temperature_anomalies": (climate.monthly_temperature_anomalies, climate.MONTHLY_TEMPERATURE_ANOMALIES_SQL),
     "max_temperature_by_year": (yearly_max.max_temperature_by_year, yearly_max.MAX_TEMPERATURE_BY_YEAR_SQL),
     "max_temperature_with_counters": (yearly_max.max_temperature_with_counters, yearly_max.MAX_TEMPERATURE_WITH_COUNTERS_SQL),
     "max_temperature_by_year_with_suspects": (yearly_max.max_temperature_by_year_with_suspects, yearly_max.MAX_TEMPERATURE_BY_YEAR_WITH_SUSPECTS_SQL),
