@@ -1,6 +1,7 @@
 """Key-value containers, whole files, line readers, code points and file selection."""
 
 import gzip
+import re
 
 import pytest
 
@@ -196,3 +197,23 @@ def test_ingest_decompresses_by_extension(spark, local_root):
     write_files(local, {"raw/a.txt.gz": gzip.compress((BASE_LINE + "\n" + BASE_LINE[:20] + "\n").encode())})
     rows = sorted((r.source_file, r.line_offset, r.value) for r in ingest_observation_files(spark, root + "/raw", relative_to=root).collect())
     assert rows == [("raw/a.txt.gz", 0, BASE_LINE), ("raw/a.txt.gz", 106, BASE_LINE[:20])]
+
+
+def test_offsets_of_a_file_read_by_several_tasks(spark, local_root):
+    root, local = local_root
+    # Made-up lines: a byte order mark, every kind of line end, and deliberately invalid UTF-8.
+    data = b"\xef\xbb\xbffirst\r\n" + b"".join(b"line %d \xc3\xa9\xff%s" % (i, (b"\n", b"\r", b"\r\n", b"\r\r\n")[i % 4]) for i in range(3000)) + b"last"
+    write_files(local, {"a b%20+c.txt": data, "_dir/in.txt": b"x", "_k=v.txt": b"hidden", ".d/_e/f.txt": b"\n\ny\n"})
+    expected, at = [], 0
+    for line in re.split(rb"(?<=\n)|(?<=\r)(?!\n)", data):
+        expected.append(("a b%20+c.txt", at, line.rstrip(b"\r\n").decode(errors="replace")))
+        at += len(line)
+    expected += [("_dir/in.txt", 0, "x"), (".d/_e/f.txt", 0, ""), (".d/_e/f.txt", 1, ""), (".d/_e/f.txt", 2, "y")]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = read_lines_with_offsets(spark, root, relative_to=root)
+        assert sorted(map(tuple, lines.collect())) == sorted(expected)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {row.path for row in read_lines(spark, root, relative_to=root).collect()} == {path for path, *_ in expected}
+    assert {row.path for row in read_whole_files(spark, root, relative_to=root).collect()} == {path for path, *_ in expected}
