@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from isobar import workspace
-from isobar.operators import deliveries
+from isobar.functions import stations as st
+from isobar.operators import deliveries, joins, records
+from isobar.plans import sql_fragments as sql
+from isobar.plans.stations import station_table
 from isobar.plans.yearly_max import yearly_max
 from isobar.sinks.folders import replace_output
 from isobar.sources import tables
@@ -48,6 +51,24 @@ def restate_yearly_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def build_observation_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """All delivered lines as the table analysts query: current versions only, each line once, parsed and with station names.
+
+    The table has a folder for each year.  Malformed lines go to a quarantine
+    table beside it, with the file and offset they came from.
+    """
+    out = output or workspace.new_output_dir(spark, "observations")
+    parsed = records.parse_observations(deliveries.current_lines(all_lines(spark, tables_dir)))
+    clean, malformed = records.split_malformed(parsed)
+    named = joins.join_station_names(clean.dropDuplicates(["value"]), station_table(spark, tables_dir), how="left")
+    table = records.with_observation_time(named).select(
+        "station_id", st.display_name("station_name", "station_id").alias("station_name"), "year", "observed_at", "temperature", "quality"
+    )
+    replace_output(spark, f"{out}/quarantine", lambda staging: malformed.select(*records.QUARANTINE_COLUMNS).write.parquet(staging))
+    replace_output(spark, f"{out}/table", lambda staging: table.hint("rebalance", "year").write.partitionBy("year").parquet(staging))
+    return spark.read.schema(table.schema).parquet(f"{out}/table").select(*table.columns)
+
+
 # Reference SQL (DuckDB over the input tables) for the jobs above.
 _VERSIONS_CTE = """
 WITH versions AS (
@@ -83,3 +104,15 @@ compared AS (
 )
 SELECT source_file, replaced_file, value, CASE WHEN more > 0 THEN 'added' ELSE 'removed' END AS change, CAST(abs(more) AS BIGINT) AS line_count
 FROM compared WHERE more <> 0"""
+
+
+BUILD_OBSERVATION_TABLE_SQL = _VERSIONS_CTE + "," + sql.STATIONS_CTE + """,
+lines AS (
+    SELECT DISTINCT value, substring(value, 5, 6) || '-' || substring(value, 11, 5) AS station_id FROM current_lines
+    WHERE regexp_matches(value, '^.{15}[0-9]{4}.{68}[+-][0-9]{4}.')
+)
+SELECT station_id, """ + sql.DISPLAY_NAME + """ AS station_name, CAST(substring(value, 16, 4) AS INTEGER) AS year,
+       CASE WHEN regexp_full_match(substring(value, 16, 12), '[0-9]{12}')
+            THEN try_strptime(substring(value, 16, 12), '%Y%m%d%H%M') END AS observed_at,
+       CAST(substring(value, 88, 5) AS INTEGER) AS temperature, substring(value, 93, 1) AS quality
+FROM lines LEFT JOIN stations s USING (station_id)"""

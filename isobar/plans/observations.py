@@ -159,6 +159,25 @@ def ingest_observation_files(spark: SparkSession, paths: str | list[str], relati
     )
 
 
+def load_new_files(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """Append the lines of files in ``landing`` that the line table at ``table`` doesn't hold yet, and return the table.
+
+    Files are known by their names without folders.  What the driver compares
+    are file names alone, as many as Spark's own file listing has; a run
+    without new files writes nothing.
+    """
+    schema = "source_file string, line_offset bigint, value string, received_at timestamp_ntz"
+    loaded = set()
+    if workspace.exists(spark, table):
+        loaded = {row[0] for row in spark.read.schema(schema).parquet(table).select("source_file").distinct().toLocalIterator()}
+    name = lambda path: path.rsplit("/", 1)[-1]
+    new = [path for path, is_folder, *_ in workspace.list_tree(spark, landing) if not is_folder and name(path) not in loaded]
+    if new:
+        lines = ingest_observation_files(spark, new)
+        lines.withColumn("source_file", F.substring_index("source_file", "/", -1)).write.mode("append").parquet(table)
+    return spark.read.schema(schema).parquet(table) if workspace.exists(spark, table) else spark.createDataFrame([], schema)
+
+
 # Reference SQL (DuckDB over the input tables) for the jobs above.
 PARSE_OBSERVATIONS_SQL = "WITH" + sql.OBSERVATIONS_CTE + """
 SELECT station_id, year, temperature, quality, value FROM obs"""

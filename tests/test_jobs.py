@@ -25,6 +25,7 @@ from isobar.sources import tables
 
 # Each job with the reference SQL that states its result.
 JOBS = {
+    "build_observation_table": (deliveries.build_observation_table, deliveries.BUILD_OBSERVATION_TABLE_SQL),
     "resent_file_differences": (deliveries.resent_file_differences, deliveries.RESENT_FILE_DIFFERENCES_SQL),
     "apply_resent_files": (deliveries.apply_resent_files, deliveries.APPLY_RESENT_FILES_SQL),
     "restate_yearly_max": (deliveries.restate_yearly_max, deliveries.RESTATE_YEARLY_MAX_SQL),
