@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isobar.plans import files, observations, pairs, quality, station_folders, stations, temperature_index, yearly_max
+from isobar.plans import climate, deliveries, files, observations, pairs, quality, station_folders, stations, temperature_index, yearly_max
 
-_MODULES = (yearly_max, observations, quality, stations, temperature_index, station_folders, pairs, files)
+_MODULES = (yearly_max, observations, quality, stations, temperature_index, station_folders, pairs, files, deliveries, climate)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -8,5 +8,6 @@ DuckDB terms, for tests.
 Modules: ``observations`` (record-level jobs), ``yearly_max``, ``quality``
 (data-quality reports), ``stations`` (station list and name joins),
 ``temperature_index`` (containers, sorts, index and lookups),
-``station_folders``, ``pairs`` and ``files``.
+``station_folders``, ``pairs``, ``files``, ``deliveries`` (files delivered
+again) and ``climate`` (long-term views).
 """
