@@ -213,9 +213,12 @@ def duplicate_lines(lines: DataFrame, resent_suffix: str = ".resent") -> DataFra
     """
     is_resent = F.col("source_file").endswith(F.lit(resent_suffix))
     canonical = F.regexp_replace("source_file", re.escape(resent_suffix) + r"\z", "")
-    copies = lines.groupBy(canonical.alias("source_file"), "line_offset", "value").agg(
+    placed = lines.select(canonical.alias("source_file"), "line_offset", "value", is_resent.alias("is_resent"))
+    # Places are counted first, so only the text of repeated ones has to be compared.
+    repeated = placed.groupBy("source_file", "line_offset").count().where("count >= 2")
+    copies = placed.join(repeated, ["source_file", "line_offset"], "left_semi").groupBy("source_file", "line_offset", "value").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.max(is_resent).alias("resent"),
+        F.max("is_resent").alias("resent"),
     )
     return copies.where(F.col("copies") >= 2)
 
