@@ -93,7 +93,9 @@ def sort_container_total_order(spark: SparkSession, container: str, output: str,
     Returns ``file_index, position, temperature, value`` as written; file i
     holds only temperatures at most those of file i+1.
     """
-    sorted_rows = ordering.sort_total_order(read_keyed_container(spark, container), files)
+    # The range exchange samples its input before it sorts it, and a checkpoint is cheaper to read again than bzip2.
+    records_in = read_keyed_container(spark, container).checkpoint(eager=True)
+    sorted_rows = ordering.sort_total_order(records_in, files)
     placed = ordering.with_partition_position(sorted_rows, partition="file_index").checkpoint(eager=True)
     write_container(placed, output, key="temperature", value="value", codec="bzip2")
     return placed.select("file_index", "position", "temperature", "value")
