@@ -6,6 +6,9 @@ without one word.  Variants are joined by hash, and the place of the missing
 word settles the edit distance: it is one if both lines lack the word at the
 same place, or if one of them lacks none.
 
+In a short line one word is much of what it says, so short lines are alike only
+if all their words are equal.
+
 Most lines are like no other, and an edit leaves one half of a line as it was.
 So halves are counted first, and only lines that share a half emit variants,
 without the words of the other half in turn.
@@ -27,7 +30,7 @@ from pyspark.sql import types as T
 
 from isobar.llm.tables import saved, utf8
 
-#: Shorter lines, such as headings, are never removed.
+#: Shorter lines, such as headings, only go if all their words are repeated.
 MIN_WORDS = 5
 #: Bits of the filter, as a power of two; it takes 16 MB.
 FILTER_BITS = 27
@@ -40,20 +43,20 @@ _WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
 class Lines:
-    """The lines of some texts that have ``MIN_WORDS`` words or more, with hashes of parts of them.
+    """The lines of some texts that have ``least_words`` words or more, with hashes of parts of them.
 
     Words are hashed as polynomials of their bytes, and runs of words as
     polynomials of those, so that the hash of a line without its i-th word
     comes from running sums, however long the line is.
     """
 
-    def __init__(self, texts: list[bytes]) -> None:
+    def __init__(self, texts: list[bytes], least_words: int) -> None:
         data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
         edges = np.flatnonzero(np.diff(_WHITE_SPACE[data])) + 1
         starts, stops = edges[::2], edges[1::2]
         before = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
         lengths = np.diff(before)  # words in each line
-        lines = np.flatnonzero(lengths >= MIN_WORDS)
+        lines = np.flatnonzero(lengths >= least_words)
         first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in texts)])
         #: Which text a line belongs to, and its number there.
         self.texts = np.searchsorted(first_lines, lines, side="right") - 1
@@ -62,7 +65,7 @@ class Lines:
         self.starts = np.cumsum(self.lengths) - self.lengths
         #: The place of each word within its line.
         self.places = np.arange(self.lengths.sum()) - np.repeat(self.starts, self.lengths)
-        kept = np.repeat(lengths >= MIN_WORDS, lengths)
+        kept = np.repeat(lengths >= least_words, lengths)
         words = _run_hashes(data, starts[kept], stops[kept])
         self.inverses = _powers(_INVERSE, int(self.lengths.max(initial=0)))
         self.sums = np.zeros(len(words) + 1, np.uint64)
@@ -126,16 +129,16 @@ def _run_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return _mixed(found, stops - starts)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, Lines]]:
+def _parts(batch: pa.RecordBatch, least_words: int) -> Iterator[tuple[pa.Array, Lines]]:
     """The ids and lines of a batch, some texts at a time."""
     cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // BYTES_AT_ONCE)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
         ids, texts = batch.slice(start, stop - start).columns
-        yield ids, Lines(texts.to_pylist())
+        yield ids, Lines(texts.to_pylist(), least_words)
 
 
 def _hashed_lines(docs: DataFrame, id_col: str) -> DataFrame:
-    """(id, line, whole, halves) of every line that is long enough."""
+    """(id, line, whole, halves) of every line that has words; those under ``MIN_WORDS`` have no halves."""
     schema = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType),
         T.StructField("line", T.IntegerType()),
@@ -145,13 +148,15 @@ def _hashed_lines(docs: DataFrame, id_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, lines in _parts(batch):
-                halves = lines.halves().view(np.int64)
+            for ids, lines in _parts(batch, 1):
+                long = lines.lengths >= MIN_WORDS
+                halves = lines.halves()[long].view(np.int64)
+                ends = np.cumsum([0, *(4 * long)], dtype=np.int32)
                 columns = [
                     ids.take(pa.array(lines.texts)),
                     pa.array(lines.numbers.astype(np.int32)),
                     pa.array(lines.whole().view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(halves) + 1, dtype=np.int32) * 4), pa.array(halves.ravel())),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(halves.ravel())),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
@@ -182,7 +187,7 @@ def _variants(docs: DataFrame, id_col: str, repeated: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, lines in _parts(batch):
+            for ids, lines in _parts(batch, MIN_WORDS):
                 bits = lines.halves() >> np.uint64(64 - FILTER_BITS)
                 hits = shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1
                 line_of, places, variants = lines.without_each_word(hits.astype(bool))
@@ -218,7 +223,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .filter("first > earliest")
         .select("whole")
     )
-    shorter = distinct.select(F.col("whole").alias("variant"), F.col("first").alias("shorter_first"))
+    shorter = distinct.filter(F.size("halves") > 0).select(F.col("whole").alias("variant"), F.col("first").alias("shorter_first"))
     longer_or_shorter = variants.join(shorter, "variant").select(
         F.when(F.col("first") > F.col("shorter_first"), F.col("whole")).otherwise(F.col("variant")).alias("whole")
     )

@@ -7,7 +7,9 @@ from isobar.llm import line_dedup
 
 
 def alike(one: list[bytes], other: list[bytes]) -> bool:
-    """Whether changing, adding or dropping one word at most makes the lines equal."""
+    """Whether the lines are equal or, if both are long, changing, adding or dropping one word makes them so."""
+    if min(len(one), len(other)) < line_dedup.MIN_WORDS:
+        return one == other
     if len(one) < len(other):
         one, other = other, one
     if len(one) == len(other):
@@ -22,11 +24,11 @@ def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
         left, gone = [], 0
         for line in (text or "").split("\n"):
             words = line.encode().split()
-            if len(words) >= line_dedup.MIN_WORDS and any(alike(words, earlier) for earlier in seen):
+            if words and any(alike(words, earlier) for earlier in seen):
                 gone += 1
             else:
                 left.append(line)
-            if len(words) >= line_dedup.MIN_WORDS:
+            if words:
                 seen.append(words)
         if not gone or "\n".join(left).encode().split():
             kept[doc_id] = "\n".join(left) if gone else text
@@ -44,13 +46,19 @@ def edited(line: str, draw: random.Random) -> str:
 @pytest.mark.parametrize("seed", [1, 2])
 def test_same_lines_as_comparing_every_pair(spark, seed):
     draw = random.Random(seed)
-    lines = [line for words in (4, 5, 6, 9) for line in sentences(seed, 12, words)]
+    lines = [line for words in (2, 3, 4, 5, 6, 9) for line in sentences(seed, 12, words)]
     texts = ["\n".join(edited(draw.choice(lines), draw) for _ in range(draw.randrange(1, 6))) for _ in range(60)]
     rows = list(enumerate(texts + [None, "", texts[0], "same word same word same word\nsame same word same word same word"]))
     found = line_dedup.without_repeated_lines(documents(spark, [text for _, text in rows]))
     assert {row.doc_id: row.text for row in found.collect()} == expected(rows)
 
 
+def test_short_lines_go_if_repeated_exactly(spark):
+    texts = ["All rights reserved.\n\n你好世界", "All rights\nAll  rights reserved.\n\nNo rights reserved.", "你好世界\nAll rights reserved."]
+    found = line_dedup.without_repeated_lines(documents(spark, texts))
+    assert {row.doc_id: row.text for row in found.collect()} == {0: texts[0], 1: "All rights\n\nNo rights reserved."}
+
+
 def test_odd_texts_and_clashing_columns(spark):
     docs = documents(spark, ODD_TEXTS, id=["a"] * len(ODD_TEXTS), line=[None] * len(ODD_TEXTS), whole=["b"] * len(ODD_TEXTS), lines=["c"] * len(ODD_TEXTS))
     found = line_dedup.without_repeated_lines(docs)
