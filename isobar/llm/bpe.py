@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import chain
 
@@ -245,9 +245,15 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
 
 
-def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, tokens) of every document: how many tokens its text has; NULL has none."""
-    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("tokens", T.LongType())])
+def count_tokens(
+    docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", also: Sequence[str] = ()
+) -> DataFrame:
+    """(id, ``also``, tokens) of every document: how many tokens its text has; NULL has none.
+
+    ``also`` names further columns to keep, so that counts need not be joined back to their documents.
+    """
+    kept = [id_col, *also]
+    schema = T.StructType([*(T.StructField(name, docs.schema[name].dataType) for name in kept), T.StructField("tokens", T.LongType())])
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +261,8 @@ def count_tokens(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                encoded = bpe.encode([text or "" for text in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(len, encoded), pa.int64())], names=schema.names)
+                *columns, texts = part.columns
+                encoded = bpe.encode([text or "" for text in texts.to_pylist()])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(map(len, encoded), pa.int64())], names=schema.names)
 
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
+    return docs.select(*kept, text_col).mapInArrow(run, schema)

@@ -88,15 +88,18 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def corpus_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token totals after a load of all documents and the removal of exact copies.
 
-    The second batch takes back the counts of every document whose text an
-    earlier one has.
+    The second batch takes back the counts of all documents that share a text
+    and puts the earliest one's in again, so ids may be missing or repeated.
     """
-    docs = _documents(spark, tables_dir)
-    keys = docs.select("doc_id", F.col("source"), F.col("lang").alias("language"), F.xxhash64("text", F.length("text")).alias("text_key"))
-    counted = saved(bpe.count_tokens(docs, vocabulary()).join(keys, "doc_id").withColumn("tokenizer", F.lit(VOCABULARY)), "token-counts")
-    first = counted.groupBy("text_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).filter("copies > 1")
-    copies = counted.join(first, "text_key").filter("doc_id > first_id")
+    docs = _documents(spark, tables_dir).select(
+        "doc_id", "source", F.col("lang").alias("language"), F.lit(VOCABULARY).alias("tokenizer"),
+        F.xxhash64("text", F.length("text")).alias("text_key"), "text",
+    )
+    counted = saved(bpe.count_tokens(docs, vocabulary(), also=[*token_totals.KEYS, "text_key"]), "token-counts")
+    earliest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *token_totals.KEYS, "tokens")).alias("earliest")
+    shared = counted.groupBy("text_key").agg(earliest, F.count("*").alias("copies")).filter("copies > 1")
+    copies = counted.join(shared, "text_key", "left_semi")
     store = workspace.new_output_dir(spark, "token-totals")
     token_totals.commit(spark, store, "load", inserted=counted)
-    token_totals.commit(spark, store, "exact-copies", deleted=copies)
+    token_totals.commit(spark, store, "exact-copies", inserted=shared.select("earliest.*"), deleted=copies)
     return token_totals.totals(spark, store)

@@ -1,5 +1,5 @@
 from isobar import workspace
-from isobar.llm import token_totals
+from isobar.llm import bpe, queries, token_totals
 
 COUNTS = "source string, language string, tokenizer string, tokens long"
 
@@ -20,3 +20,11 @@ def test_a_batch_without_rows_counts_as_committed(spark):
     assert token_totals.commit(spark, store, "none", inserted=spark.createDataFrame([], COUNTS))
     assert not token_totals.commit(spark, store, "none", inserted=spark.createDataFrame([("a", "b", "c", 1)], COUNTS))
     assert token_totals.totals(spark, store).count() == 0
+
+
+def test_every_row_counts_once_whatever_its_id(spark, out_dir):
+    rows = [(None, "web", "en", "one"), (None, "web", "en", "one two"), (3, "web", "en", "three"), (3, "web", "en", "four five"), (4, "news", "de", "three")]
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, text string").write.parquet(f"{out_dir}/documents.parquet")
+    tokens = sum(map(len, bpe.WordBPE(queries.vocabulary()).encode([text for *_, text in rows[:4]])))
+    found = queries.corpus_token_totals(spark, out_dir).collect()
+    assert [tuple(row) for row in found] == [("web", "en", queries.VOCABULARY, 4, tokens)]
