@@ -180,8 +180,12 @@ def without_near_duplicates(
 ) -> DataFrame:
     """The documents with one of each near-duplicate group kept: the one with the least id.
 
-    Of rows that repeat an id one is kept; a row without an id is left out, as no group can name it.
+    Rows are told apart by id and text, so a text like no other stays even if
+    its row has no id or repeats one.  A row without an id is kept only if its
+    group has no row with one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    keep = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(keep, id_col, "left_semi").dropDuplicates([id_col])
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.md5(utf8(text_col)).alias("text"))
+    named = docs.withColumn("_row", row)
+    groups = near_duplicate_groups(named, shingle_words, max_bits, "_row", text_col)
+    keep = groups.filter(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    return named.join(keep, "_row", "left_semi").dropDuplicates(["_row"]).select(*(F.col(f"`{name}`") for name in docs.columns))

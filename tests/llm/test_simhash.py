@@ -76,3 +76,11 @@ def test_one_document_of_each_group_stays(spark):
     assert found.columns == docs.columns
     assert sorted(row.doc_id for row in found.collect()) == [0, 1, 4]
     assert simhash.without_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_unique_texts_stay_without_an_id_or_with_a_repeated_one(spark):
+    texts = sentences(5, 5, words=60)
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[3]), (8, texts[4])]
+    found = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = {(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])}
+    assert found.count() == len(expected) and set(map(tuple, found.collect())) == expected
