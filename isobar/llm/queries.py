@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar import workspace
-from isobar.llm import bpe, language, line_dedup, mixing, quality_model, quality_rules, sharding, simhash, token_totals
+from isobar.llm import bpe, language, line_dedup, mixing, quality_model, quality_rules, sharding, simhash, token_files, token_totals
 from isobar.llm.samples import remainder
 from isobar.llm.tables import saved
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,9 +50,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """The BPE vocabulary from ``folder``, which the environment variable TOKENIZER_DIR names by default."""
-    return bpe.read_definition(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+def vocabulary(name: str = VOCABULARY, folder: str | None = None) -> str:
+    """A vocabulary file from ``folder``, which the environment variable TOKENIZER_DIR names by default."""
+    return bpe.read_definition(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,3 +104,10 @@ def corpus_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_totals.commit(spark, store, "load", inserted=counted)
     token_totals.commit(spark, store, "exact-copies", inserted=shared.select("earliest.*"), deleted=copies)
     return token_totals.totals(spark, store)
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in a token dataset written from all of them, with a checksum of its ids."""
+    return token_files.token_files(_documents(spark, tables_dir), vocabulary(BYTE_VOCABULARY)).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
