@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar import workspace
-from isobar.llm import bpe, language, line_dedup, mixing, quality_model, quality_rules, sharding, simhash, token_files, token_totals
+from isobar.llm import alignment, bpe, language, line_dedup, mixing, quality_model, quality_rules, sharding, simhash, token_files, token_totals
 from isobar.llm.samples import remainder
 from isobar.llm.tables import saved
 
 VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,3 +112,12 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.token_files(_documents(spark, tables_dir), vocabulary(BYTE_VOCABULARY)).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual those links are in all of them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES), "rb") as file:
+        model = file.read()
+    aligned = alignment.align_documents(_documents(spark, tables_dir), vocabulary(BYTE_VOCABULARY), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.scored(aligned.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")
