@@ -30,7 +30,7 @@ from isobar.llm.tables import saved
 CHARACTERS_AT_ONCE = 1 << 18
 #: Linked pairs of tokens whose counts are looked up together; they take some 100 MB in each executor.
 PAIRS_AT_ONCE = 4_000_000
-_PAIR_BASE = 1 << 32
+_BASE = 1 << 32
 
 
 class Pieces:
@@ -57,11 +57,11 @@ def _lengths(token_bytes: dict[int, bytes], size: int) -> pa.Array:
 
 
 def _ends(tokens: pa.ListArray, lengths: pa.Array, name: str) -> pa.Table:
-    """(document, end, ``name``): where each token ends within its document, in bytes."""
+    """(key, ``name``) of each token, the key being its document times 2^32 plus the byte of the document where it ends."""
     ids, documents = pc.list_flatten(tokens), pc.list_parent_indices(tokens)
     sums = pa.concat_arrays([pa.array([0], pa.int64()), pc.cumulative_sum(lengths.take(ids))])
     before = sums.take(tokens.offsets.slice(0, len(tokens))).take(documents)
-    return pa.table({"document": documents, "end": pc.subtract(sums.slice(1), before), name: ids})
+    return pa.table({"key": pc.add(pc.multiply(documents.cast(pa.int64()), _BASE), pc.subtract(sums.slice(1), before)), name: ids})
 
 
 def _cut(values: pa.Array, last: np.ndarray) -> pa.ListArray:
@@ -78,12 +78,12 @@ def align(first: pa.ListArray, second: pa.ListArray, first_lengths: pa.Array, se
     """
     count = len(first)
     sides = _ends(first, first_lengths, "a"), _ends(second, second_lengths, "b")
-    cuts = sides[0].join(sides[1], ["document", "end"], join_type="full outer", use_threads=False).sort_by([("document", "ascending"), ("end", "ascending")])
-    documents = cuts["document"].to_numpy()
+    cuts = sides[0].join(sides[1], "key", join_type="full outer", use_threads=False).sort_by("key")
+    documents = cuts["key"].to_numpy() // _BASE
     a, b = (cuts[name].combine_chunks() for name in "ab")
     shared = pc.and_(a.is_valid(), b.is_valid()).to_numpy(zero_copy_only=False)
     # Between two cuts lie bytes of one token on each side: the one that ends next.
-    links = pc.add(pc.multiply(pc.fill_null_backward(a).cast(pa.int64()), _PAIR_BASE), pc.fill_null_backward(b).cast(pa.int64()))
+    links = pc.add(pc.multiply(pc.fill_null_backward(a).cast(pa.int64()), _BASE), pc.fill_null_backward(b).cast(pa.int64()))
     groups = [
         pc.binary_join(_cut(side.drop_null().cast(pa.string()), shared[side.is_valid().to_numpy(zero_copy_only=False)]), ",")
         for side in (a, b)
@@ -120,8 +120,7 @@ def align_documents(docs: DataFrame, definition: str, model: bytes, id_col: str
         def both(text: str | None) -> tuple[np.ndarray, np.ndarray]:
             if text:
                 a, b = bpe.encode(" " + text), pieces.encode(text)
-                data = b" " + text.encode()
-                if all(b"".join(map(of.__getitem__, ids)) == data for of, ids in ((bpe.token_bytes, a.tolist()), (pieces.token_bytes, b))):
+                if bpe.decode(a) == b"".join(map(pieces.token_bytes.__getitem__, b)) == b" " + text.encode():
                     return a, np.array(b, np.uint32)
             return np.zeros(0, np.uint32), np.zeros(0, np.uint32)
 
@@ -150,10 +149,10 @@ def link_counts(aligned: DataFrame) -> DataFrame:
             yield from links.group_by("link").aggregate([([], "count_all")]).select(["link", "count_all"]).to_batches()
 
     partial = aligned.select("links").mapInArrow(run, "link long, count_all long")
-    return partial.groupBy("link").agg(F.sum("count_all").alias("n")).select("link", F.pmod("link", F.lit(_PAIR_BASE)).alias("b"), "n")
+    return partial.groupBy("link").agg(F.sum("count_all").alias("n")).select("link", F.pmod("link", F.lit(_BASE)).alias("b"), "n")
 
 
-def scored(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def scored(aligned: DataFrame) -> DataFrame:
     """``aligned`` with ``n_links``, ``n_best`` and ``count_sum`` in place of the links.
 
     ``count_sum`` adds up how often each of a document's links occurs in all
@@ -174,8 +173,7 @@ def scored(aligned: DataFrame, id_col: str = "doc_id") -> DataFrame:
         looked_up = links.join(F.broadcast(some), "link").groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
         found.append(saved(looked_up, "link-sums"))
     sums = reduce(DataFrame.unionByName, found).groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return rows.join(sums, "row", "left").select(
-        *(name for name in aligned.columns if name != "links"),
-        F.size("links").cast("long").alias("n_links"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum")),
+    kept = [name for name in aligned.columns if name != "links"]
+    return rows.select("row", *kept, F.size("links").cast("long").alias("n_links")).join(sums, "row", "left").select(
+        *kept, "n_links", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_best", "count_sum"))
     )

@@ -49,6 +49,9 @@ class ByteBPE:
         except ValueError:  # a run of white space too long for the pattern's stack
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return self._encoding.decode_bytes(ids.tolist())
+
 
 @lru_cache(maxsize=1)
 def vocabulary(definition: str, special_as_text: bool = False) -> ByteBPE:
