@@ -14,7 +14,8 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-#: Encoded words that a worker keeps between batches.
-CACHED_WORDS = 600_000
+#: Encoded words that a task keeps between batches.
+CACHED_WORDS = 400_000
 #: Texts whose new words are proposed and tested together.
 TEXTS_AT_ONCE = 500
 _NEVER = np.iinfo(np.int64).max
@@ -123,19 +124,30 @@ class WordBPE:
         return first
 
     def _merge(self, word: str) -> list[int]:
-        """The word's tokens by merging the adjacent pair of lowest rank until none is left."""
+        """The word's tokens by merging the adjacent pair of lowest rank, the first of several, until none is left.
+
+        Pairs wait in a heap, and each part knows its neighbours, so that long words take little more than linear time.
+        """
         rank_of, size = self.rank_of, self._size
         parts = [self.ids[symbol] for symbol in word[:-1]] + [self.ids[word[-1] + self.end]]
-        ranks = [rank_of.get(one * size + other, _NEVER) for one, other in zip(parts, parts[1:])]
-        while ranks and (rank := min(ranks)) != _NEVER:
-            at = ranks.index(rank)
-            parts[at : at + 2] = [self.made_by[rank]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of.get(parts[at - 1] * size + parts[at], _NEVER)
-            if at < len(ranks):
-                ranks[at] = rank_of.get(parts[at] * size + parts[at + 1], _NEVER)
-        return parts
+        count = len(parts)
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        waiting = [(rank_of.get(one * size + other, _NEVER), at) for at, (one, other) in enumerate(zip(parts, parts[1:]))]
+        heapify(waiting)
+        while waiting:
+            rank, at = heappop(waiting)
+            if rank == _NEVER:
+                break
+            joined = after[at]
+            if parts[at] < 0 or joined == count or rank_of.get(parts[at] * size + parts[joined]) != rank:
+                continue  # one of the two has been merged since
+            parts[at], parts[joined], after[at] = self.made_by[rank], -1, after[joined]
+            if after[at] < count:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < count:
+                    heappush(waiting, (rank_of.get(parts[left] * size + parts[after[left]], _NEVER), left))
+        return [part for part in parts if part >= 0]
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Tokens of each word, given as normalised text."""
@@ -201,11 +213,6 @@ class WordBPE:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(definition: str) -> WordBPE:
-    return WordBPE(definition)
-
-
 def read_definition(path: str) -> str:
     """The text of a vocabulary file that the driver can open; it goes to the tasks with their code."""
     with open(path, encoding="utf-8") as file:
@@ -229,7 +236,7 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _vocabulary(shared.value)
+        bpe = WordBPE(shared.value)  # goes with the task, so that idle workers hold no words
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
@@ -257,7 +264,7 @@ def count_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _vocabulary(shared.value)
+        bpe = WordBPE(shared.value)  # goes with the task, so that idle workers hold no words
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)

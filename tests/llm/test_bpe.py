@@ -1,4 +1,6 @@
 import os
+import random
+from time import process_time
 
 import numpy as np
 import pytest
@@ -42,6 +44,17 @@ def test_documents_are_encoded_and_decoded_as_by_the_tokenizers_library(spark, r
     assert bpe.encode_documents(documents(spark, []), bpe.read_definition(PATH)).count() == 0
 
 
+def test_very_long_words(reference, own):
+    draw = random.Random(1)
+    for size, letters in ((1_000_000, "abcdefghijklmnopqrstuvwxyz"), (300_000, "ab"), (300_000, "é")):
+        text = "".join(draw.choices(letters, k=size))
+        start = process_time()
+        found = own.encode([text])[0]
+        assert process_time() - start < 60
+        assert found.tolist() == reference.encode(text, add_special_tokens=False).ids
+    assert own._merge("antidisestablishmentarianism" * 3) == own.encode(["antidisestablishmentarianism" * 3])[0].tolist()
+
+
 def test_every_character(reference, own):
     texts = [f":{chr(point)}a{chr(point)} " for point in range(0x110000) if not 0xD800 <= point < 0xE000 and (point < 0x30000 or point % 97 == 0)]
     expected = reference.encode_batch(texts, add_special_tokens=False)
