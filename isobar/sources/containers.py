@@ -4,8 +4,9 @@ A container file starts with a header naming its key class, value class and
 compression codec.  The reader takes the types from that header, maps them
 to Spark types and returns a DataFrame of ``key, value``.
 
-SequenceFiles have no DataFrame source in Spark, so records cross into
-Python once at this import edge; everything after it runs in the JVM.
+SequenceFiles have no DataFrame source in Spark.  Its RDD reader turns their
+records into plain values, and those into rows, all in the JVM: no Python worker
+takes part.
 """
 
 from __future__ import annotations
@@ -93,5 +94,6 @@ def read_container(spark: SparkSession, path: str) -> DataFrame:
     schema = header.schema
     scan, _ = _data_files(spark, path)
     pairs = spark.sparkContext.sequenceFile(scan, header.key_class, header.value_class)
-    # Types come from the header, so rows need no per-row schema check.
-    return spark.createDataFrame(pairs, schema, verifySchema=False)
+    # What createDataFrame does with an RDD, but for its check of every row in Python: here the header gives the types.
+    rows = spark.sparkContext._jvm.SerDeUtil.toJavaArray(pairs._to_java_object_rdd())
+    return DataFrame(spark._jsparkSession.applySchemaToPythonRDD(rows.rdd(), schema.json()), spark)

@@ -217,3 +217,18 @@ def test_offsets_of_a_file_read_by_several_tasks(spark, local_root):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert {row.path for row in read_lines(spark, root, relative_to=root).collect()} == {path for path, *_ in expected}
     assert {row.path for row in read_whole_files(spark, root, relative_to=root).collect()} == {path for path, *_ in expected}
+
+
+def test_byte_order_marks_are_kept(spark, local_root):
+    root, local = local_root
+    # Made-up files: some start with a byte order mark, and one has the mark only at the start of its second line.
+    contents = {"a.txt": "\ufeffone\r\ntwo", "b.txt": "one\n\ufefftwo\n", "c.txt.gz": "\ufeffone\n\ntwo\n", "d.txt.gz": "one\n\ufefftwo"}
+    write_files(local, {name: gzip.compress(text.encode()) if name.endswith(".gz") else text.encode() for name, text in contents.items()})
+    expected = []
+    for name, text in contents.items():
+        start = 0
+        for line in text.encode().splitlines(keepends=True):
+            expected.append((name, start, line.rstrip(b"\r\n").decode()))
+            start += len(line)
+    assert sorted(map(tuple, read_lines_with_offsets(spark, root, relative_to=root).collect())) == expected
+    assert sorted(map(tuple, read_lines(spark, root, relative_to=root).collect())) == sorted((name, line) for name, _, line in expected)
