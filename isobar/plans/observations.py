@@ -1,13 +1,13 @@
 """Record-level jobs over observation lines: parse, classify, validate, flag.
 
 Most of these jobs are narrow: one scan, column expressions and filters, no
-shuffle.  The exceptions are the global sort by byte offset and the offset
-reader behind ingestion, which sums line lengths per file.
+shuffle.  The exception is the global sort by byte offset.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -162,16 +162,21 @@ def ingest_observation_files(spark: SparkSession, paths: str | list[str], relati
 def load_new_files(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """Append the lines of files in ``landing`` that the line table at ``table`` doesn't hold yet, and return the table.
 
-    Files are known by their names without folders.  What the driver compares
-    are file names alone, as many as Spark's own file listing has; a run
-    without new files writes nothing.
+    Files are known by their names without folders, so two files of one name are
+    an error; ``delivery_folders`` tells files apart by their paths.  Hidden and
+    empty files hold no lines and are left out.  What the driver compares are file
+    names alone, as many as Spark's own file listing has; a run without new files
+    writes nothing.
     """
     schema = "source_file string, line_offset bigint, value string, received_at timestamp_ntz"
     loaded = set()
     if workspace.exists(spark, table):
         loaded = {row[0] for row in spark.read.schema(schema).parquet(table).select("source_file").distinct().toLocalIterator()}
     name = lambda path: path.rsplit("/", 1)[-1]
-    new = [path for path, is_folder, *_ in workspace.list_tree(spark, landing) if not is_folder and name(path) not in loaded]
+    landed = [path for path, is_folder, size, _ in workspace.list_tree(spark, landing) if not is_folder and size and name(path)[0] not in "._"]
+    if clashing := [path for path, count in Counter(map(name, landed)).items() if count > 1]:
+        raise ValueError(f"several landed files are named {', '.join(sorted(clashing)[:5])}")
+    new = [path for path in landed if name(path) not in loaded]
     if new:
         lines = ingest_observation_files(spark, new)
         lines.withColumn("source_file", F.substring_index("source_file", "/", -1)).write.mode("append").parquet(table)

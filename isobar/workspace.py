@@ -159,6 +159,12 @@ def list_tree(spark: SparkSession, pattern: str) -> list[tuple[str, bool, int, d
     return sorted(found)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders right below ``path``; none if it doesn't exist."""
+    p, fs = _hadoop_path(spark, path)
+    return [status.getPath().toString() for status in fs.listStatus(p) if status.isDirectory()] if fs.exists(p) else []
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The fully qualified form of a path (``file:/...``, ``hdfs://...``)."""
     p, fs = _hadoop_path(spark, path)
