@@ -88,22 +88,31 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 
 def corpus_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals after a load of all documents and the removal of exact copies.
+    """Token totals after a load of all documents, a clean-up of their lines and the removal of exact copies.
 
-    The second batch takes back the counts of all documents that share a text
-    and puts the earliest one's in again, so ids may be missing or repeated.
+    The second batch revises the counts of documents that repeat a line of their
+    own, which goes.  The third takes back the counts of all documents that share
+    a text and puts the earliest one's in again, so ids may be missing or
+    repeated.  It is committed twice, as after a failure, and counts once.
     """
     docs = _documents(spark, tables_dir).select(
         "doc_id", "source", F.col("lang").alias("language"), F.lit(VOCABULARY).alias("tokenizer"),
         F.xxhash64("text", F.length("text")).alias("text_key"), "text",
     )
-    counted = saved(bpe.count_tokens(docs, vocabulary(), also=[*token_totals.KEYS, "text_key"]), "token-counts")
+    count = lambda rows, name: saved(bpe.count_tokens(rows, vocabulary(), also=[*token_totals.KEYS, "text_key"]), name)
+    loaded = count(docs, "token-counts")
+    distinct_lines = F.array_join(F.array_distinct(F.split("text", "\n", -1)), "\n")
+    cleaned = count(docs.withColumn("cleaned", distinct_lines).filter("cleaned <> text").withColumn("text", F.col("cleaned")), "revised-counts")
+    revised = cleaned.select("text_key").distinct()
+    current = loaded.join(revised, "text_key", "left_anti").unionByName(cleaned)
     earliest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *token_totals.KEYS, "tokens")).alias("earliest")
-    shared = counted.groupBy("text_key").agg(earliest, F.count("*").alias("copies")).filter("copies > 1")
-    copies = counted.join(shared, "text_key", "left_semi")
+    shared = current.groupBy("text_key").agg(earliest, F.count("*").alias("copies")).filter("copies > 1")
+    copies = current.join(shared, "text_key", "left_semi")
     store = workspace.new_output_dir(spark, "token-totals")
-    token_totals.commit(spark, store, "load", inserted=counted)
-    token_totals.commit(spark, store, "exact-copies", inserted=shared.select("earliest.*"), deleted=copies)
+    token_totals.commit(spark, store, "load", inserted=loaded)
+    token_totals.commit(spark, store, "repeated-lines", revised=(loaded.join(revised, "text_key", "left_semi"), cleaned))
+    for _ in range(2):
+        token_totals.commit(spark, store, "exact-copies", inserted=shared.select("earliest.*"), deleted=copies)
     return token_totals.totals(spark, store)
 
 

@@ -51,6 +51,10 @@ def commit(
     summed(changes).filter("documents <> 0 or tokens <> 0").write.parquet(staged)
     workspace.make_folder(spark, store)
     workspace.rename(spark, staged, target)
+    inside = f"{target}/{staged.rsplit('/', 1)[-1]}"
+    if workspace.exists(spark, inside):  # another attempt was faster: a folder renamed to an existing one lands in it
+        workspace.delete_tree(spark, inside)
+        return False
     return True
 
 
