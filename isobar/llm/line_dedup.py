@@ -10,10 +10,8 @@ In a short line one word is much of what it says, so short lines are alike only
 if all their words are equal.
 
 Most lines are like no other, and an edit leaves one half of a line as it was.
-So halves are counted first, and only lines that share a half emit variants,
-without the words of the other half in turn.
-The repeated halves are kept in a bit filter of fixed size; a false hit costs a
-few needless variants, never a wrong result.
+So lines are joined by their halves first, and only those that share a half emit
+variants, without the words of the other half in turn.
 """
 
 from __future__ import annotations
@@ -30,10 +28,8 @@ from pyspark.sql import types as T
 
 from isobar.llm.tables import saved, utf8
 
-#: Shorter lines, such as headings, only go if all their words are repeated.
+#: Shorter lines, such as headings, only go if all their words are repeated, unless the caller says otherwise.
 MIN_WORDS = 5
-#: Bits of the filter, as a power of two; it takes 16 MB.
-FILTER_BITS = 27
 #: Bytes of text that a task hashes together; a longer text is hashed in blocks of this size.
 BYTES_AT_ONCE = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -91,11 +87,11 @@ class Lines:
     def without_each_word(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(line, place, hash) of lines without the word at each place where an edit can be.
 
-        ``shared`` says which of a line's ``halves`` another line has too; the edit is then in the other half.
+        ``shared`` says whether another line has a line's first half and its last half; the edit is then in the other.
         """
         line_of = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        late = np.where(shared[:, 0] | shared[:, 2], (self.lengths - 1) // 2, self.lengths)
-        early = np.where(shared[:, 1] | shared[:, 3], self.lengths // 2, -1)
+        late = np.where(shared[:, 0], (self.lengths - 1) // 2, self.lengths)
+        early = np.where(shared[:, 1], self.lengths // 2, -1)
         at = np.flatnonzero((self.places >= late[line_of]) | (self.places <= early[line_of]))
         line_of = line_of[at]
         before = self.sums[at] - self.sums[self.starts[line_of]]
@@ -129,16 +125,16 @@ def _run_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     return _mixed(found, stops - starts)
 
 
-def _parts(batch: pa.RecordBatch, least_words: int) -> Iterator[tuple[pa.Array, Lines]]:
-    """The ids and lines of a batch, some texts at a time."""
+def _parts(batch: pa.RecordBatch, least_words: int) -> Iterator[tuple[pa.RecordBatch, Lines]]:
+    """The rows of a batch and the lines of their texts, some texts at a time."""
     cuts = np.flatnonzero(np.diff(np.cumsum(pc.binary_length(batch.column(1)).to_numpy()) // BYTES_AT_ONCE)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
-        ids, texts = batch.slice(start, stop - start).columns
-        yield ids, Lines(texts.to_pylist(), least_words)
+        part = batch.slice(start, stop - start)
+        yield part, Lines(part.column(1).to_pylist(), least_words)
 
 
-def _hashed_lines(docs: DataFrame, id_col: str) -> DataFrame:
-    """(id, line, whole, halves) of every line that has words; those under ``MIN_WORDS`` have no halves."""
+def _hashed_lines(docs: DataFrame, id_col: str, min_words: int) -> DataFrame:
+    """(id, line, whole, halves) of every line that has words; those under ``min_words`` have no halves."""
     schema = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType),
         T.StructField("line", T.IntegerType()),
@@ -148,12 +144,12 @@ def _hashed_lines(docs: DataFrame, id_col: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, lines in _parts(batch, 1):
-                long = lines.lengths >= MIN_WORDS
+            for part, lines in _parts(batch, 1):
+                long = lines.lengths >= min_words
                 halves = lines.halves()[long].view(np.int64)
                 ends = np.cumsum([0, *(4 * long)], dtype=np.int32)
                 columns = [
-                    ids.take(pa.array(lines.texts)),
+                    part.column(0).take(pa.array(lines.texts)),
                     pa.array(lines.numbers.astype(np.int32)),
                     pa.array(lines.whole().view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(halves.ravel())),
@@ -163,36 +159,45 @@ def _hashed_lines(docs: DataFrame, id_col: str) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _repeated_halves(distinct: DataFrame) -> np.ndarray:
-    """The filter's bytes: a bit is set for each half that two different lines share."""
-    repeated = distinct.select(F.explode(F.array_distinct("halves")).alias("half")).groupBy("half").count().filter("count > 1")
-    place = F.shiftrightunsigned("half", 64 - FILTER_BITS) + 1
-    parts = repeated.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
-    found = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for number, part in parts.toLocalIterator():  # 4 KB each, and as many as make up the filter
-        found[(number - 1) * len(part) : number * len(part)] = np.frombuffer(part, np.uint8)
-    return found
+def _sharing_a_half(distinct: DataFrame) -> DataFrame:
+    """(id, shared) of documents with lines that have a half in common with a different line.
 
-
-def _variants(docs: DataFrame, id_col: str, repeated: np.ndarray) -> DataFrame:
-    """(id, line, whole, variant, place) of every line that may be like another, without each word that the other may lack."""
+    ``shared`` has an entry for each such half: the line's number and hash, and whether it is the last half.
+    """
+    halves = distinct.select("first", "whole", F.posexplode("halves").alias("place", "half"))
+    repeated = saved(halves.groupBy("half").count().filter("count > 1").select("half"), "repeated-halves")
+    shared = F.struct("first.line", "whole", (F.col("place") % 2).alias("last"))
+    return saved(halves.join(repeated, "half").groupBy("first.id").agg(F.collect_set(shared).alias("shared")), "lines-sharing-a-half")
+
+
+def _shared_halves(lines: Lines, shared: pa.ListArray) -> np.ndarray:
+    """Which of the lines have their first half and their last half in common with another line."""
+    number, whole, last = (column.to_numpy() for column in shared.flatten().flatten())
+    text = np.repeat(np.arange(len(shared)), pc.list_value_length(shared).to_numpy())
+    at = np.searchsorted(lines.texts << 32 | lines.numbers, text << 32 | number)
+    # Rows that repeat an id may have other lines under these numbers.
+    found = np.append(lines.whole().view(np.int64), 0)[at] == whole
+    known = np.zeros((len(lines.lengths) + 1, 2), bool)
+    known[at[found], last[found]] = True
+    return known[:-1]
+
+
+def _variants(docs: DataFrame, min_words: int) -> DataFrame:
+    """(id, line, whole, variant, place) of every line that shares a half, without each word that the other line may lack."""
     schema = T.StructType([
-        T.StructField("id", docs.schema[id_col].dataType),
+        docs.schema["id"],
         T.StructField("line", T.IntegerType()),
         T.StructField("whole", T.LongType()),
         T.StructField("variant", T.LongType()),
         T.StructField("place", T.IntegerType()),
     ])
-    shared = docs.sparkSession.sparkContext.broadcast(repeated)  # of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, lines in _parts(batch, MIN_WORDS):
-                bits = lines.halves() >> np.uint64(64 - FILTER_BITS)
-                hits = shared.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1
-                line_of, places, variants = lines.without_each_word(hits.astype(bool))
+            for part, lines in _parts(batch, min_words):
+                line_of, places, variants = lines.without_each_word(_shared_halves(lines, part.column(2)))
                 columns = [
-                    ids.take(pa.array(lines.texts[line_of])),
+                    part.column(0).take(pa.array(lines.texts[line_of])),
                     pa.array(lines.numbers[line_of].astype(np.int32)),
                     pa.array(lines.whole()[line_of].view(np.int64)),
                     pa.array(variants.view(np.int64)),
@@ -203,20 +208,21 @@ def _variants(docs: DataFrame, id_col: str, repeated: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """(id, lines) of every document that has lines like an earlier one, ``lines`` being their numbers from 0.
 
     Earlier means a smaller id, or the same document and a smaller number.  A
-    line goes if any earlier line is like it, even one that goes itself.
+    line goes if any earlier line is like it, even one that goes itself.  Lines
+    of fewer than ``min_words`` words, 2 at least, are alike only if they are equal.
     """
     texts = docs.filter(F.col(id_col).isNotNull()).select(id_col, utf8(text_col).alias("text"))
     at = F.struct("id", "line")
-    lines = saved(_hashed_lines(texts, id_col), "lines")
+    lines = saved(_hashed_lines(texts, id_col, min_words), "lines")
     distinct = saved(
         lines.groupBy("whole").agg(F.min(at).alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")), "distinct-lines"
     )
-    variants = _variants(texts, id_col, _repeated_halves(distinct))
-    variants = saved(variants.groupBy("variant", "place", "whole").agg(F.min(at).alias("first")), "line-variants")
+    suspects = texts.withColumnRenamed(id_col, "id").join(_sharing_a_half(distinct), "id")
+    variants = saved(_variants(suspects, min_words).select("variant", "place", "whole", at.alias("first")), "line-variants")
     changed = (
         variants.groupBy("variant", "place").agg(F.min("first").alias("earliest"), F.count("*").alias("lines")).filter("lines > 1")
         .join(variants, ["variant", "place"])
@@ -228,10 +234,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.when(F.col("first") > F.col("shorter_first"), F.col("whole")).otherwise(F.col("variant")).alias("whole")
     )
     alike = changed.union(longer_or_shorter).distinct().withColumn("alike", F.lit(True))
-    suspects = distinct.drop("halves").join(alike, "whole", "left").filter("copies > 1 or alike").select("whole", "first", "alike")
+    repeated = distinct.drop("halves").join(alike, "whole", "left").filter("copies > 1 or alike").select("whole", "first", "alike")
     return (
         lines.select("id", "line", "whole")
-        .join(suspects, "whole")
+        .join(repeated, "whole")
         .filter(F.col("alike").isNotNull() | (at != F.col("first")))
         .groupBy(F.col("id").alias(id_col))
         .agg(F.collect_set("line").alias("lines"))
@@ -245,14 +251,16 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.transform(F.array(F.split(text, "\n", -1)), joined)[0]  # so the text is split once, not for each line
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
+) -> DataFrame:
     """The documents, all columns as they were, without lines that are like an earlier one.
 
     A document that loses all its words goes as a whole; one that had none
     stays.  Documents without an id stay as they are, and rows that repeat an id
     are treated alike.
     """
-    gone = repeated_lines(docs, id_col, text_col).select(F.col(id_col).alias("_gone_id"), F.col("lines").alias("_gone_lines"))
+    gone = repeated_lines(docs, id_col, text_col, min_words).select(F.col(id_col).alias("_gone_id"), F.col("lines").alias("_gone_lines"))
     left = F.when(F.col("_gone_lines").isNull(), F.col(text_col)).otherwise(_without_lines(F.col(text_col), F.col("_gone_lines")))
     kept = [left.alias(name) if name == text_col else F.col(f"`{name}`") for name in docs.columns]
     return (

@@ -6,9 +6,9 @@ from corpus import ODD_TEXTS, documents, sentences
 from isobar.llm import line_dedup
 
 
-def alike(one: list[bytes], other: list[bytes]) -> bool:
+def alike(one: list[bytes], other: list[bytes], min_words: int) -> bool:
     """Whether the lines are equal or, if both are long, changing, adding or dropping one word makes them so."""
-    if min(len(one), len(other)) < line_dedup.MIN_WORDS:
+    if min(len(one), len(other)) < min_words:
         return one == other
     if len(one) < len(other):
         one, other = other, one
@@ -17,14 +17,14 @@ def alike(one: list[bytes], other: list[bytes]) -> bool:
     return len(one) == len(other) + 1 and any(one[:i] + one[i + 1 :] == other for i in range(len(one)))
 
 
-def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
+def expected(rows: list[tuple[int, str | None]], min_words: int) -> dict[int, str | None]:
     """Every pair of lines compared, in order of id and line."""
     seen, kept = [], {}
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         left, gone = [], 0
         for line in (text or "").split("\n"):
             words = line.encode().split()
-            if words and any(alike(words, earlier) for earlier in seen):
+            if words and any(alike(words, earlier, min_words) for earlier in seen):
                 gone += 1
             else:
                 left.append(line)
@@ -43,14 +43,14 @@ def edited(line: str, draw: random.Random) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_same_lines_as_comparing_every_pair(spark, seed):
+@pytest.mark.parametrize("seed, min_words", [(1, 5), (2, 5), (3, 3)])
+def test_same_lines_as_comparing_every_pair(spark, seed, min_words):
     draw = random.Random(seed)
     lines = [line for words in (2, 3, 4, 5, 6, 9) for line in sentences(seed, 12, words)]
     texts = ["\n".join(edited(draw.choice(lines), draw) for _ in range(draw.randrange(1, 6))) for _ in range(60)]
     rows = list(enumerate(texts + [None, "", texts[0], "same word same word same word\nsame same word same word same word"]))
-    found = line_dedup.without_repeated_lines(documents(spark, [text for _, text in rows]))
-    assert {row.doc_id: row.text for row in found.collect()} == expected(rows)
+    found = line_dedup.without_repeated_lines(documents(spark, [text for _, text in rows]), min_words=min_words)
+    assert {row.doc_id: row.text for row in found.collect()} == expected(rows, min_words)
 
 
 def test_short_lines_go_if_repeated_exactly(spark):
@@ -72,5 +72,11 @@ def test_documents_without_an_id_stay_and_repeated_ids_are_treated_alike(spark):
     assert {row.doc_id for row in line_dedup.without_repeated_lines(docs).collect()} >= {None, 1}
 
 
+def test_a_changed_word_is_found_in_texts_that_share_an_id(spark):
+    line = "one two three four five six"
+    docs = spark.createDataFrame([(1, "no such line in here at all"), (1, line), (2, f"{line} seven"), (3, "new")], "doc_id long, text string")
+    assert sorted(row.doc_id for row in line_dedup.without_repeated_lines(docs).collect()) == [1, 1, 3]
+
+
 def test_no_documents(spark):
     assert line_dedup.without_repeated_lines(documents(spark, [])).count() == 0
