@@ -11,7 +11,9 @@ if all their words are equal.
 
 Most lines are like no other, and an edit leaves one half of a line as it was.
 So lines are joined by their halves first, and only those that share a half emit
-variants, without the words of the other half in turn.
+variants, without the words of the other half in turn.  What they are joined
+with grows with the corpus, so nothing is broadcast, however small it is, and
+disk use follows the input.
 """
 
 from __future__ import annotations
@@ -167,7 +169,7 @@ def _sharing_a_half(distinct: DataFrame) -> DataFrame:
     halves = distinct.select("first", "whole", F.posexplode("halves").alias("place", "half"))
     repeated = saved(halves.groupBy("half").count().filter("count > 1").select("half"), "repeated-halves")
     shared = F.struct("first.line", "whole", (F.col("place") % 2).alias("last"))
-    return saved(halves.join(repeated, "half").groupBy("first.id").agg(F.collect_set(shared).alias("shared")), "lines-sharing-a-half")
+    return saved(halves.join(repeated.hint("merge"), "half").groupBy("first.id").agg(F.collect_set(shared).alias("shared")), "lines-sharing-a-half")
 
 
 def _shared_halves(lines: Lines, shared: pa.ListArray) -> np.ndarray:
@@ -221,7 +223,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct = saved(
         lines.groupBy("whole").agg(F.min(at).alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")), "distinct-lines"
     )
-    suspects = texts.withColumnRenamed(id_col, "id").join(_sharing_a_half(distinct), "id")
+    suspects = texts.withColumnRenamed(id_col, "id").join(_sharing_a_half(distinct).hint("merge"), "id")
     variants = saved(_variants(suspects, min_words).select("variant", "place", "whole", at.alias("first")), "line-variants")
     changed = (
         variants.groupBy("variant", "place").agg(F.min("first").alias("earliest"), F.count("*").alias("lines")).filter("lines > 1")
