@@ -62,6 +62,7 @@ _WELL_FORMED_LINE = r"\A(?s).{15}[0-9]{4}.{68}[+-][0-9]{4}."
 _SIGNED_READING = r"\A[+-][0-9]{4}\z"
 _LENIENT_INTEGER = r"\A[+-]?[0-9]+\z"
 _TWELVE_DIGITS = r"\A[0-9]{12}\z"
+_EIGHT_DIGITS = r"\A[0-9]{8}\z"
 
 
 def station_id(value: str | Column = "value") -> Column:
@@ -205,6 +206,43 @@ def observed_at(value: str | Column = "value") -> Column:
     )
 
 
+def observed_on(value: str | Column = "value") -> Column:
+    """Observation date from characters 16-23; NULL when they are no real date, whatever the time says."""
+    text = F.substring(_col(value), 16, 8)
+    year, month, day = (F.substring(text, at, width).cast("int") for at, width in ((1, 4), (5, 2), (7, 2)))
+    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike(_EIGHT_DIGITS), midnight.cast("date"))
+
+
+def _measured(value: str | Column, start: int, digits: int, signed: bool) -> Column:
+    """The field at ``start`` as an int; NULL if malformed, missing (all nines) or of bad quality by the code behind it."""
+    width = digits + signed
+    text = F.substring(_col(value), start, width + 1)
+    sign, missing = (r"[+-]", r"\+" + "9" * digits) if signed else ("", "9" * digits)
+    is_good = text.rlike(rf"\A(?!{missing}){sign}[0-9]{{{digits}}}[{''.join(GOOD_QUALITY_CODES)}]\z")
+    return F.when(is_good, F.substring(text, 1, width).try_cast("int"))
+
+
+def measured_temperature(value: str | Column = "value") -> Column:
+    """Air temperature in tenths of a degree, from characters 88-93."""
+    return _measured(value, 88, 4, signed=True)
+
+
+def dew_point(value: str | Column = "value") -> Column:
+    """Dew point in tenths of a degree, from characters 94-99."""
+    return _measured(value, 94, 4, signed=True)
+
+
+def pressure(value: str | Column = "value") -> Column:
+    """Sea-level pressure in tenths of a hectopascal, from characters 100-105."""
+    return _measured(value, 100, 5, signed=False)
+
+
+def wind_speed(value: str | Column = "value") -> Column:
+    """Wind speed in tenths of a metre a second, from characters 66-70."""
+    return _measured(value, 66, 4, signed=False)
+
+
 def is_suspect(temperature_col: str | Column = "temperature", threshold: int = SUSPECT_THRESHOLD) -> Column:
     """Valid readings strictly above the threshold may come from a faulty sensor."""
     return _col(temperature_col) > F.lit(threshold)

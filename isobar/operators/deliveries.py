@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 RESENT = ".resent"
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """The lines of each file's current version; identical rows count once."""
+def current_versions(lines: DataFrame) -> DataFrame:
+    """The rows of each file's current version, repeated rows included."""
     file = F.regexp_replace("source_file", r"(\.resent)+\z", "")
     versioned = lines.withColumns({"_file": file, "_version": F.length("source_file") - F.length(file)})
     current = versioned.groupBy("_file").agg(F.max("_version").alias("_version"))
-    return versioned.join(current, ["_file", "_version"], "left_semi").select(*lines.columns).distinct()
+    return versioned.join(current, ["_file", "_version"], "left_semi").select(*lines.columns)
+
+
+def current_lines(lines: DataFrame) -> DataFrame:
+    """The lines of each file's current version; identical rows count once."""
+    return current_versions(lines).distinct()
 
 
 def differences(lines: DataFrame) -> DataFrame:

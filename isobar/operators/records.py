@@ -82,6 +82,16 @@ def with_observation_time(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.withColumn("observed_at", obs.observed_at(F.col(value)))
 
 
+def dated_readings(valid: DataFrame, *more: str, value: str = "value") -> DataFrame:
+    """``station_id, day, temperature`` of each different line with a real date, and the columns named in ``more``.
+
+    Equal lines count once.  They are told by a digest of 16 bytes, so that no
+    text is shuffled.
+    """
+    dated = valid.select("station_id", obs.observed_on(value).alias("day"), "temperature", *more, F.unhex(F.md5(value)).alias("_line"))
+    return dated.where("day IS NOT NULL").distinct().drop("_line")
+
+
 def key_by_temperature(valid: DataFrame) -> DataFrame:
     """Valid lines keyed by their temperature: ``temperature, value``."""
     return valid.select("temperature", "value")

@@ -70,23 +70,14 @@ def build_observation_table(spark: SparkSession, tables_dir: str, output: str |
 
 
 # Reference SQL (DuckDB over the input tables) for the jobs above.
-_VERSIONS_CTE = """
-WITH versions AS (
-    SELECT *, regexp_replace(source_file, '(\\.resent)+$', '') AS file
-    FROM (SELECT * FROM observation_lines UNION SELECT * FROM resent_lines)
-),
-current_lines AS (
-    SELECT * FROM versions QUALIFY length(source_file) = max(length(source_file)) OVER (PARTITION BY file)
-)"""
-
-APPLY_RESENT_FILES_SQL = _VERSIONS_CTE + """
+APPLY_RESENT_FILES_SQL = sql.DELIVERY_VERSIONS_CTE + """
 SELECT source_file, line_offset, value, received_at FROM current_lines"""
 
 _MAX_BY_YEAR = """
 SELECT CAST(substring(value, 16, 4) AS INTEGER) AS year, max(CAST(substring(value, 88, 5) AS INTEGER)) AS max_temperature
 FROM {} WHERE regexp_matches(value, '^.{{15}}[0-9]{{4}}.{{68}}[+-][0-9]{{4}}[01459]') AND substring(value, 88, 5) <> '+9999' GROUP BY 1"""
 
-RESTATE_YEARLY_MAX_SQL = _VERSIONS_CTE + f"""
+RESTATE_YEARLY_MAX_SQL = sql.DELIVERY_VERSIONS_CTE + f"""
 SELECT n.year, n.max_temperature, o.max_temperature AS previous_max_temperature
 FROM ({_MAX_BY_YEAR.format("current_lines")}) n LEFT JOIN ({_MAX_BY_YEAR.format("observation_lines")}) o USING (year)"""
 
@@ -106,7 +97,7 @@ SELECT source_file, replaced_file, value, CASE WHEN more > 0 THEN 'added' ELSE '
 FROM compared WHERE more <> 0"""
 
 
-BUILD_OBSERVATION_TABLE_SQL = _VERSIONS_CTE + "," + sql.STATIONS_CTE + """,
+BUILD_OBSERVATION_TABLE_SQL = sql.DELIVERY_VERSIONS_CTE + "," + sql.STATIONS_CTE + """,
 lines AS (
     SELECT DISTINCT value, substring(value, 5, 6) || '-' || substring(value, 11, 5) AS station_id FROM current_lines
     WHERE regexp_matches(value, '^.{15}[0-9]{4}.{68}[+-][0-9]{4}.')

@@ -59,3 +59,13 @@ DISPLAY_NAME = "CASE WHEN regexp_matches(station_name, '[^\\x00-\\x20]') THEN st
 
 YEARLY_MAX_SELECT = """
 SELECT year, max(temperature) AS max_temperature FROM obs WHERE valid GROUP BY year"""
+
+# All delivered lines, and those of each file's current version.
+DELIVERY_VERSIONS_CTE = """
+WITH versions AS (
+    SELECT *, regexp_replace(source_file, '(\\.resent)+$', '') AS file
+    FROM (SELECT * FROM observation_lines UNION SELECT * FROM resent_lines)
+),
+current_lines AS (
+    SELECT * FROM versions QUALIFY length(source_file) = max(length(source_file)) OVER (PARTITION BY file)
+)"""

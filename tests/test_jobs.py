@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from isobar import workspace
 from isobar.plans import (
     climate,
+    daily,
     deliveries,
     files,
+    neighbours,
     observations,
     pairs,
     quality,
+    screening,
     station_folders,
     stations,
     temperature_index,
@@ -31,6 +34,11 @@ JOBS = {
     "restate_yearly_max": (deliveries.restate_yearly_max, deliveries.RESTATE_YEARLY_MAX_SQL),
     "station_record_highs": (climate.station_record_highs, climate.STATION_RECORD_HIGHS_SQL),
     "monthly_temperature_anomalies": (climate.monthly_temperature_anomalies, climate.MONTHLY_TEMPERATURE_ANOMALIES_SQL),
+    "temperature_trends": (climate.temperature_trends, climate.TEMPERATURE_TRENDS_SQL),
+    "warm_spells": (climate.warm_spells, climate.WARM_SPELLS_SQL),
+    "daily_station_summaries": (daily.daily_station_summaries, daily.DAILY_STATION_SUMMARIES_SQL),
+    "screen_readings": (screening.screen_readings, screening.SCREEN_READINGS_SQL),
+    "neighbour_anomaly_differences": (neighbours.neighbour_anomaly_differences, neighbours.NEIGHBOUR_ANOMALY_DIFFERENCES_SQL),
     "max_temperature_by_year": (yearly_max.max_temperature_by_year, yearly_max.MAX_TEMPERATURE_BY_YEAR_SQL),
     "max_temperature_with_counters": (yearly_max.max_temperature_with_counters, yearly_max.MAX_TEMPERATURE_WITH_COUNTERS_SQL),
     "max_temperature_by_year_with_suspects": (yearly_max.max_temperature_by_year_with_suspects, yearly_max.MAX_TEMPERATURE_BY_YEAR_WITH_SUSPECTS_SQL),
@@ -80,7 +88,7 @@ JOBS = {
     "list_files_excluding_pattern": (files.list_files_excluding_pattern, files.LIST_FILES_EXCLUDING_PATTERN_SQL),
 }
 
-DUCK_TYPES = {"INTEGER": "int", "BIGINT": "bigint", "VARCHAR": "string", "DOUBLE": "double", "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz", "BLOB": "binary"}
+DUCK_TYPES = {"DATE": "date", "INTEGER": "int", "BIGINT": "bigint", "VARCHAR": "string", "DOUBLE": "double", "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz", "BLOB": "binary"}
 
 
 def run_sql(tables_dir, sql):
