@@ -6,6 +6,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from lines import BASE_LINE, observation_frame, with_year
 from pyspark.sql import functions as F
 
 from isobar import workspace
@@ -24,6 +25,7 @@ from isobar.plans import (
     temperature_index,
     yearly_max,
 )
+from isobar.sinks import folders
 from isobar.sources import tables
 
 # Each job with the reference SQL that states its result.
@@ -231,6 +233,27 @@ def test_lines_ordered_by_offset(spark, data_dir):
     assert len(rows) == tables.observation_lines(spark, os.path.join(data_dir, "sf0.001")).count()
 
 
+def folder_files(spark, path):
+    return [file for file, _ in workspace.list_files(spark, path) if "/part-" in file]
+
+
+def test_many_small_folders_are_written_by_several_tasks(spark, out_dir):
+    lines = [with_year(f"{year:04}") for year in range(1, 2 * folders.FOLDERS_PER_TASK)]
+    station_folders.write_by_station_year(observation_frame(spark, lines), out_dir)
+    files = folder_files(spark, out_dir)
+    assert len(files) == len(lines)  # one for each folder
+    assert len({file.rsplit("/part-", 1)[1][:5] for file in files}) == 2
+
+
+def test_a_folder_with_much_text_is_written_by_several_tasks(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(folders, "BYTES_PER_TASK", 2000)
+    rejected = [f"short {i}" for i in range(1000)]
+    station_folders.write_by_station_year(observation_frame(spark, [*rejected, BASE_LINE, BASE_LINE]), out_dir)
+    assert len(folder_files(spark, f"{out_dir}/kind=rejected")) > 1
+    assert sorted(row.value for row in station_folders.read_rejected(spark, out_dir).collect()) == sorted(rejected)
+    assert [row.value for row in station_folders.read_station_folders(spark, out_dir).collect()] == [BASE_LINE] * 2
+
+
 def test_station_folders_prune_and_hold_their_rows(spark, data_dir, out_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
     lines = tables.observation_lines(spark, tables_dir)
