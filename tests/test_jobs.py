@@ -254,6 +254,14 @@ def test_a_folder_with_much_text_is_written_by_several_tasks(spark, out_dir, mon
     assert [row.value for row in station_folders.read_station_folders(spark, out_dir).collect()] == [BASE_LINE] * 2
 
 
+def test_small_files_have_no_checksum_files_beside_them(spark, out_dir):
+    station_folders.write_by_station_year(observation_frame(spark, [BASE_LINE]), out_dir)
+    everything = [file for file, _ in workspace.list_files(spark, f"{out_dir}/kind=lines", skip_hidden=False)]
+    assert len(everything) == 1
+    folder = everything[0].removeprefix("file:").rsplit("/", 1)[0]
+    assert len(os.listdir(folder)) == 1
+
+
 def test_station_folders_prune_and_hold_their_rows(spark, data_dir, out_dir):
     tables_dir = os.path.join(data_dir, "sf0.001")
     lines = tables.observation_lines(spark, tables_dir)
