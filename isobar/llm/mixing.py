@@ -9,11 +9,12 @@ of its documents is drawn.
 Scarce values often have less than their target asks for.  They are then taken
 whole, and what is missing goes to the others; ``report`` tells both figures.
 
-Topics are clusters of documents with similar words, learnt from a sample.
+Topics are clusters of documents with similar words, learnt from all documents.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,8 +27,8 @@ from isobar.llm.samples import share_of
 from isobar.llm.tables import saved
 
 TOPICS = 12
-#: About as many documents are looked at to learn topics, whatever the corpus holds.
-SAMPLED_DOCUMENTS = 4000
+#: One task looks at about as many documents while topics are learnt.
+DOCUMENTS_PER_TASK = 5000
 #: Words are counted by their hash modulo this.
 WORD_HASHES = 1 << 12
 #: Times that all dimensions are scaled between two looks at how far off they are.
@@ -38,36 +39,38 @@ DIMENSIONS = ["source", "language", "topic"]
 
 
 def described(docs: DataFrame, text_col: str = "text", source_col: str = "source", lang_col: str = "lang") -> DataFrame:
-    """(row, source, language, words, tokens) of every document, ``row`` being all its columns.
+    """(row, order, source, language, counts, tokens) of every document, ``row`` being all its columns.
 
-    A NULL source or language is the value ``unknown``.  Tokens are counted as
+    A NULL source or language is the value ``unknown``.  ``counts`` holds how often
+    each word occurs, and ``order`` is a hash of the row.  Tokens are counted as
     words and single marks, and are one at least, so that empty texts have a share too.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("unknown"))
-    return docs.select(
+    found = docs.select(
         F.struct("*").alias("row"), known(source_col).alias("source"), known(lang_col).alias("language"),
         F.split(F.lower(text), r"[^\p{L}\p{N}]+").alias("words"),
         F.greatest(F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")), F.lit(1)).cast("long").alias("tokens"),
     )
+    counted = HashingTF(numFeatures=WORD_HASHES, inputCol="words", outputCol="counts").transform(found)
+    return counted.select("row", F.xxhash64("row").alias("order"), "source", "language", "counts", "tokens")
 
 
 def fit_topics(documents: DataFrame, topics: int = TOPICS) -> PipelineModel | None:
-    """A model that adds the ``topic`` of described documents; None if there are none to learn from.
+    """A model that adds the ``topic`` of described documents, learnt from all of them; None if there are none.
 
-    The sample depends on the rows alone and is put in order, so every run learns the same topics.
+    Documents are dealt out and put in order by their rows alone, so every run starts from the same clusters.
     """
-    rate = SAMPLED_DOCUMENTS / max(documents.count(), 1)
-    order = F.xxhash64("row")
-    sample = saved(documents.filter(share_of(order, seed=1) < rate).select("words", order.alias("order")).repartition(1).sortWithinPartitions("order"), "topic-sample")
-    if sample.isEmpty():
+    tasks = math.ceil(documents.count() / DOCUMENTS_PER_TASK)
+    if not tasks:
         return None
-    return Pipeline(stages=[
-        HashingTF(numFeatures=WORD_HASHES, inputCol="words", outputCol="counts"),
+    weights = Pipeline(stages=[
         IDF(minDocFreq=5, inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topics, seed=1, maxIter=15, solver="row", predictionCol="topic"),
-    ]).fit(sample)
+    ]).fit(documents)
+    dealt = weights.transform(documents).select("features", "order").repartition(tasks, "order").sortWithinPartitions("order")
+    clusters = KMeans(k=topics, seed=1, maxIter=15, solver="row", predictionCol="topic").fit(dealt)
+    return PipelineModel([weights, clusters])
 
 
 def with_topics(documents: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -185,12 +188,12 @@ def mix(docs: DataFrame, share: float = 0.8, power: float = 0.7, seed: int = 17,
     rerun draws the same.  ``columns`` names the text, source and language
     columns, as for ``described``.
     """
-    documents = described(docs, **columns)
+    documents = saved(described(docs, **columns).withColumn("row", F.struct(f"row.{id_col}")), "mix-counts")
     documents = saved(with_topics(documents, fit_topics(documents)).select(F.col(f"row.{id_col}").alias("id"), *DIMENSIONS, "tokens"), "mix-documents")
     return _drawing(documents, "id", share, power, seed).select(F.col("id").alias(id_col), *DIMENSIONS, "tokens", "probability", "selected")
 
 
 def drawn(docs: DataFrame, share: float = 0.8, power: float = 0.7, seed: int = 17, id_col: str = "doc_id", **columns: str) -> DataFrame:
     """The documents that ``mix`` selects, all columns as they were."""
-    documents = described(docs, **columns)
+    documents = saved(described(docs, **columns), "mix-counts")
     return _drawing(with_topics(documents, fit_topics(documents)), f"row.{id_col}", share, power, seed).filter("selected").select("row.*")
