@@ -4,6 +4,7 @@ import datetime
 import itertools
 import math
 import os
+import re
 
 import pytest
 from lines import BASE_LINE, station_frame, station_line, with_reading, with_station
@@ -83,6 +84,16 @@ def test_neighbours_match_comparing_every_pair(spark, max_km):
     assert rows(neighbours.neighbours(positions, max_km)) == sorted((a[0], b[0]) for a, b in itertools.permutations(PLACES, 2) if km(a, b) <= max_km)
 
 
+def test_neighbours_are_averaged_by_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PAIRS_PER_TASK", 1)
+    positions = spark.createDataFrame([(name, 1.0, 1.0) for name in "ABCD"], "station_id string, latitude double, longitude double")
+    anomalies = spark.createDataFrame([(name, 2000, 1, float(i)) for i, name in enumerate("ABCD")], "station_id string, year int, month int, anomaly double")
+    found = neighbours.anomaly_differences(anomalies, positions)
+    assert sorted((row.station_id, row.neighbour_count, row.neighbour_anomaly) for row in found.collect()) == [("A", 3, 2.0), ("B", 3, 5 / 3), ("C", 3, 4 / 3), ("D", 3, 1.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(neighbour_id#\d+, 12\), REPARTITION_BY_NUM", plan)  # one for each pair
+
+
 def test_positions_come_from_the_last_line_and_must_be_real(spark):
     line = lambda usaf, rest: station_line(usaf, "99999", "MADE UP") + rest
     values = [line("000001", " XA K1 +10.000 +020.000"), line("000001", " XA K1 -10.500 +020.000 +3"), line("000002", " XA +10.000 +020.000"), line("000003", " XA K3 +91.0 +1.0")]
