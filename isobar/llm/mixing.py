@@ -17,10 +17,11 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.llm.samples import share_of
@@ -31,6 +32,8 @@ TOPICS = 12
 DOCUMENTS_PER_TASK = 5000
 #: Words are counted by their hash modulo this.
 WORD_HASHES = 1 << 12
+#: A dotted capital I, which gets a mark of its own in lower case, and capitals that Java calls letters only in lower case.
+CHANGED_BY_LOWER_CASE = "\u0130\ua7cb\ua7dc"
 #: Times that all dimensions are scaled between two looks at how far off they are.
 SWEEPS = 4
 MOST_ROUNDS = 15
@@ -49,11 +52,23 @@ def described(docs: DataFrame, text_col: str = "text", source_col: str = "source
     known = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("unknown"))
     found = docs.select(
         F.struct("*").alias("row"), known(source_col).alias("source"), known(lang_col).alias("language"),
-        F.split(F.lower(text), r"[^\p{L}\p{N}]+").alias("words"),
-        F.greatest(F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")), F.lit(1)).cast("long").alias("tokens"),
+        text.alias("text"), F.split(F.lower(text), r"[^\p{L}\p{N}]+").alias("words"),
     )
     counted = HashingTF(numFeatures=WORD_HASHES, inputCol="words", outputCol="counts").transform(found)
-    return counted.select("row", F.xxhash64("row").alias("order"), "source", "language", "counts", "tokens")
+    tokens = F.greatest(_tokens("text", "words"), F.lit(1)).cast("long").alias("tokens")
+    return counted.select("row", F.xxhash64("row").alias("order"), "source", "language", "counts", tokens)
+
+
+def _tokens(text: str, words: str) -> Column:
+    """The number of words and single marks in ``text``, whose lower-cased ``words`` are known.
+
+    Marks are the characters that belong neither to words nor to white space, so most texts needn't be searched again.
+    """
+    dense = reduce(lambda left, space: F.replace(left, F.lit(space)), " \t\n\x0b\f\r", F.col(text))
+    marks = F.length(dense) - F.length(F.array_join(words, ""))
+    searched = F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
+    changed = reduce(Column.__or__, [F.contains(F.col(text), F.lit(letter)) for letter in CHANGED_BY_LOWER_CASE])
+    return F.when(changed, searched).otherwise(F.size(F.array_remove(words, "")) + marks)
 
 
 def fit_topics(documents: DataFrame, topics: int = TOPICS) -> PipelineModel | None:
@@ -68,8 +83,10 @@ def fit_topics(documents: DataFrame, topics: int = TOPICS) -> PipelineModel | No
         IDF(minDocFreq=5, inputCol="counts", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]).fit(documents)
-    dealt = weights.transform(documents).select("features", "order").repartition(tasks, "order").sortWithinPartitions("order")
-    clusters = KMeans(k=topics, seed=1, maxIter=15, solver="row", predictionCol="topic").fit(dealt)
+    # Counts take less than half the room of weighted features, and what is kept is dealt out only once.
+    dealt = documents.select("counts", "order").repartition(tasks, "order").sortWithinPartitions("order").persist(StorageLevel.DISK_ONLY)
+    clusters = KMeans(k=topics, seed=1, maxIter=15, solver="row", predictionCol="topic").fit(weights.transform(dealt).select("features"))
+    dealt.unpersist()
     return PipelineModel([weights, clusters])
 
 
