@@ -64,18 +64,47 @@ def with_global_position(ordered: DataFrame, position: str = "position") -> Data
     )
 
 
+def with_position_in_group(ordered: DataFrame, group: str, position: str = "position") -> DataFrame:
+    """Add each row's 1-based position among the rows of its group, over all partitions in order.
+
+    ``ordered`` must already be materialised, and each partition must hold the
+    rows of a group side by side.  As in ``with_global_position``, only one row
+    per partition and group in it is broadcast.
+    """
+    tagged = ordered.withColumns({"_part": F.spark_partition_id(), "_row": _row_in_partition()})
+    runs = tagged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = runs.select("_part", group, (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (
+        tagged.join(F.broadcast(shifts), ["_part", group])
+        .withColumn(position, F.col("_row") + F.col("_shift") + F.lit(1))
+        .drop("_part", "_row", "_shift")
+    )
+
+
 def secondary_sort(df: DataFrame, partitions: int, group: str = "first", value: str = "second") -> DataFrame:
     """Place each group's rows in one partition, ordered by group asc, value desc."""
     return df.repartition(partitions, group).sortWithinPartitions(F.col(group).asc(), F.col(value).desc())
 
 
-def sort_within_buckets(df: DataFrame, buckets: int, key: str = "temperature", bucket: str = "bucket") -> DataFrame:
+def sort_within_buckets(
+    df: DataFrame,
+    buckets: int,
+    key: str = "temperature",
+    bucket: str = "bucket",
+    payload: str = "value",
+    partitions: int | None = None,
+) -> DataFrame:
     """Partial sort: bucket ``b`` becomes partition ``b``, ascending by signed key.
 
-    There is no order across buckets.  Each bucket is one partition, as each
-    is one output file.
+    There is no order across buckets.  With ``partitions`` the buckets follow
+    one another over that many partitions of about equal size, so that a large
+    bucket is sorted by several tasks, even if its rows share one key.
     """
     keyed = df.withColumn(bucket, hash_bucket(key, buckets))
+    if partitions is not None:
+        ranged = keyed.repartitionByRange(partitions, F.col(bucket), F.col(key), tie_breaker(payload))
+        return ranged.sortWithinPartitions(bucket, key)
     return keyed.repartitionById(buckets, F.col(bucket)).sortWithinPartitions(key)
 
 

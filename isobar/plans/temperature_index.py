@@ -26,7 +26,7 @@ from isobar import workspace
 from isobar.functions import observations as obs
 from isobar.functions.text import bucket_of, hash_bucket
 from isobar.operators import ordering, records
-from isobar.sinks.containers import write_container
+from isobar.sinks.containers import write_container, write_shared_containers
 from isobar.plans import sql_fragments as sql
 from isobar.sources import tables
 from isobar.sources.containers import read_container
@@ -39,6 +39,8 @@ INDEX_SCHEMA = StructType(
     ]
 )
 _BUCKET_FILE = "_buckets"
+# Bytes of a cleaned container that one task sorts and compresses again: some 25 MB of lines.
+_SORTED_BYTES = 4 << 20
 
 
 def valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,15 +71,23 @@ def read_key_value_container(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_container(spark, out)
 
 
+def _sorting_tasks(spark: SparkSession, container: str, files: int) -> int:
+    """Tasks that sort a container into ``files`` files: as many for each file, more for a larger container."""
+    size = sum(length for _, length in workspace.list_files(spark, container))
+    return files * max(1, -(-size // (files * _SORTED_BYTES)))
+
+
 def sort_container_in_buckets(spark: SparkSession, container: str, output: str, buckets: int) -> DataFrame:
     """Partial sort of a cleaned container: one sorted container file per bucket.
 
     Returns ``bucket, position, temperature, value`` as written.
     """
-    records_in = read_keyed_container(spark, container)
-    sorted_rows = ordering.sort_within_buckets(records_in, buckets)
-    placed = ordering.with_partition_position(sorted_rows, partition="_file").checkpoint(eager=True)
-    write_container(placed, output, key="temperature", value="value", codec="bzip2")
+    # The range exchange samples its input before it sorts it, and a checkpoint is cheaper to read again than bzip2.
+    records_in = read_keyed_container(spark, container).checkpoint(eager=True)
+    tasks = _sorting_tasks(spark, container, buckets)
+    sorted_rows = ordering.sort_within_buckets(records_in, buckets, partitions=tasks).checkpoint(eager=True)
+    placed = ordering.with_position_in_group(sorted_rows, "bucket")
+    write_shared_containers(placed, output, buckets, file="bucket", key="temperature")
     return placed.select("bucket", "position", "temperature", "value")
 
 

@@ -1,13 +1,21 @@
-"""Writer for Hadoop SequenceFile key-value containers.
+"""Writers for Hadoop SequenceFile key-value containers.
 
-Each DataFrame partition becomes one container file, records in partition
-order, so a caller that sorts within partitions gets sorted files.  Like every
-sink here it refuses an existing output folder.
+``write_container`` turns each DataFrame partition into one container file,
+records in partition order, so a caller that sorts within partitions gets sorted
+files.  ``write_shared_containers`` lets many tasks compress the records of each
+file, for sorted outputs of a few large files.  Like every sink here both refuse
+an existing output folder.
 """
 
 from __future__ import annotations
 
+import bz2
+import secrets
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, IntegerType, LongType, StringType
 
 # Spark types and the Hadoop Writable class each is stored as.
@@ -70,3 +78,90 @@ def write_container(
         }
     records = df.select(key, value).rdd.map(tuple)
     records.saveAsNewAPIHadoopFile(path, _OUTPUT_FORMATS[layout], keyClass=key_class, valueClass=value_class, conf=conf)
+
+
+# Bytes of values after which a block of records is compressed, as in Hadoop's own writer.
+_BLOCK_BYTES = 1_000_000
+# Stands before the file's marker wherever a block starts.
+_MARKER_ESCAPE = "\xff" * 4
+
+
+def _vint(n: int) -> bytes:
+    """A length as Hadoop writes it: one byte up to 127, else a byte that tells how many follow."""
+    if n <= 127:
+        return bytes([n])
+    size = (n.bit_length() + 7) // 8
+    return bytes([144 - size]) + n.to_bytes(size, "big")
+
+
+def _header(marker: str) -> bytes:
+    """The head of a block-compressed (int, text) container."""
+    key, value, codec = (
+        _vint(len(name)) + name.encode()
+        for name in (_WRITABLES[IntegerType], _WRITABLES[StringType], CONTAINER_CODECS["bzip2"])
+    )
+    compressed, in_blocks, no_metadata = b"\x01", b"\x01", bytes(4)
+    return b"SEQ\x06" + key + value + compressed + in_blocks + codec + no_metadata + marker.encode()
+
+
+def _block(keys: list[int], values: list[bytes]) -> bytes:
+    """Records as one compressed block: their count, then key lengths, keys, value lengths and values."""
+    texts = [_vint(len(value)) + value for value in values]
+    columns = (
+        _vint(4) * len(keys),
+        b"".join(key.to_bytes(4, "big", signed=True) for key in keys),
+        b"".join(_vint(len(text)) for text in texts),
+        b"".join(texts),
+    )
+    packed = [bz2.compress(column) for column in columns]
+    return _vint(len(keys)) + b"".join(_vint(len(column)) + column for column in packed)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``file, position, key, value`` rows as ``file, position, block``, the position being that of its first record."""
+    file, first, keys, values, held = None, 0, [], [], 0
+
+    def packed() -> pa.RecordBatch:
+        columns = [pa.array([file], pa.int32()), pa.array([first], pa.int64()), pa.array([_block(keys, values)], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["file", "position", "block"])
+
+    for batch in batches:
+        for to_file, position, key, value in zip(*(column.to_pylist() for column in batch.columns)):
+            if keys and (to_file != file or held >= _BLOCK_BYTES):
+                yield packed()
+                keys, values, held = [], [], 0
+            if not keys:
+                file, first = to_file, position
+            keys.append(key)
+            values.append(value)
+            held += len(value)
+    if keys:
+        yield packed()
+
+
+def write_shared_containers(
+    df: DataFrame, path: str, files: int, file: str, position: str = "position", key: str = "key", value: str = "value"
+) -> None:
+    """Write int ``key`` and string ``value`` records as ``files`` bzip2 SequenceFiles, each compressed by many tasks.
+
+    Column ``file`` (0 to ``files`` - 1) names a record's file and ``position``
+    its place there; each partition must hold unbroken runs of a file's records
+    in order.  Compression takes most of the time of writing a container, so it
+    is done where the records are.  One task per file then puts the compressed
+    blocks one after another.  A file without records has only its header.
+    """
+    marker = secrets.token_urlsafe(12)  # 16 characters
+    records = df.select(F.col(file).cast("int"), F.col(position).cast("bigint"), F.col(key), F.col(value).cast("binary"))
+    blocks = records.mapInArrow(_pack, "file int, position bigint, block binary")
+    headers = df.sparkSession.range(files).select(
+        F.col("id").cast("int").alias("file"), F.lit(0).cast("bigint").alias("position"), F.lit(_header(marker)).alias("block")
+    )
+    # The marker separates blocks as a line end separates lines, so Spark's text writer can write them (as .txt files).
+    (
+        headers.unionByName(blocks)
+        .repartitionById(files, F.col("file"))
+        .sortWithinPartitions("file", "position")
+        .select(F.col("block").cast("string"))
+        .write.options(lineSep=_MARKER_ESCAPE + marker, encoding="ISO-8859-1", compression="none")
+        .text(path)
+    )

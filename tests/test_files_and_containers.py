@@ -4,9 +4,12 @@ import gzip
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from isobar import workspace
+from isobar.operators import ordering
 from isobar.plans import files as file_jobs
-from isobar.sinks.containers import write_container
+from isobar.sinks.containers import write_container, write_shared_containers
 from isobar.sinks.text import check_text_codec, write_delimited
 from isobar.sources.containers import read_container, read_header
 from isobar.sources.files import read_whole_files, select_matching_files
@@ -42,6 +45,27 @@ def test_int_text_container_round_trip(spark, out_dir):
     assert sorted(map(tuple, read_container(spark, out_dir).collect())) == sorted(rows)
 
 
+def test_shared_containers_hold_records_that_many_tasks_compressed(spark, out_dir):
+    # Made-up records: texts of lengths around each size of length prefix, and keys of both signs; file 2 gets none.
+    lengths = (0, 1, 125, 126, 127, 128, 255, 256, 70_000)
+    rows = [(file, key, "é" * (length // 2) + "x" * (length % 2)) for file in (0, 1, 3) for key in range(-20, 20) for length in lengths]
+    df = spark.createDataFrame(rows, "file int, key int, value string")
+    ordered = df.repartitionByRange(7, "file", "key", "value").sortWithinPartitions("file", "key", "value").checkpoint()
+    placed = ordering.with_position_in_group(ordered, "file")
+    write_shared_containers(placed, out_dir, 4, file="file")
+    header = read_header(spark, out_dir)
+    assert header.key_class.endswith("IntWritable") and header.value_class.endswith("Text")
+    assert header.codec.endswith("BZip2Codec") and header.block_compressed
+    paths = [path for path, _ in workspace.list_files(spark, out_dir)]
+    assert len(paths) == 4
+    for file, path in enumerate(paths):
+        expected = [(r.key, r.value) for r in placed.where(F.col("file") == file).orderBy("position").collect()]
+        assert [tuple(r) for r in read_container(spark, path).collect()] == expected
+        assert sorted(expected) == sorted((key, value) for to_file, key, value in rows if to_file == file)
+    with pytest.raises(Exception):
+        write_shared_containers(placed, out_dir, 4, file="file")
+
+
 def test_path_bytes_container_keeps_empty_and_binary(spark, out_dir):
     rows = [("a/empty.txt", bytearray()), ("a/bin", bytearray(b"\x00\xff")), ("a/text.txt", bytearray("é東𐐀\n".encode()))]
     df = spark.createDataFrame(rows, "path string, content binary")

@@ -227,6 +227,19 @@ def test_bucket_sort_positions(spark, data_dir):
         assert all((r.temperature & 0x7FFFFFFF) % 4 == b for r in ordered)
 
 
+@pytest.mark.parametrize("sort", [temperature_index.sort_by_temperature_in_buckets])
+def test_each_sorted_file_is_shared_by_several_tasks(spark, data_dir, monkeypatch, sort):
+    monkeypatch.setattr(temperature_index, "_SORTED_BYTES", 4_000, raising=False)
+    sorted_rows = sort(spark, os.path.join(data_dir, "sf0.001"), 4)
+    file = sorted_rows.columns[0]
+    rows = sorted_rows.withColumn("task", F.spark_partition_id()).collect()
+    for f in range(4):
+        own = sorted((r for r in rows if r[file] == f), key=lambda r: r.position)
+        assert [r.position for r in own] == list(range(1, len(own) + 1))
+        assert [r.temperature for r in own] == sorted(r.temperature for r in own)
+        assert len({r.task for r in own}) > 1
+
+
 def test_lines_ordered_by_offset(spark, data_dir):
     rows = observations.lines_ordered_by_offset(spark, os.path.join(data_dir, "sf0.001")).orderBy("position").collect()
     assert [r.line_offset for r in rows] == sorted(r.line_offset for r in rows)
