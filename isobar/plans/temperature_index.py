@@ -103,11 +103,14 @@ def sort_container_total_order(spark: SparkSession, container: str, output: str,
     Returns ``file_index, position, temperature, value`` as written; file i
     holds only temperatures at most those of file i+1.
     """
-    # The range exchange samples its input before it sorts it, and a checkpoint is cheaper to read again than bzip2.
+    # As in the partial sort, the input is read twice.
     records_in = read_keyed_container(spark, container).checkpoint(eager=True)
-    sorted_rows = ordering.sort_total_order(records_in, files)
-    placed = ordering.with_partition_position(sorted_rows, partition="file_index").checkpoint(eager=True)
-    write_container(placed, output, key="temperature", value="value", codec="bzip2")
+    sorted_rows = ordering.sort_total_order(records_in, _sorting_tasks(spark, container, files)).checkpoint(eager=True)
+    # Each file takes an equal share of the key ranges, in order; few distinct records give fewer ranges than asked for.
+    ranges = sorted_rows.rdd.getNumPartitions()
+    in_files = sorted_rows.withColumn("file_index", F.floor(F.spark_partition_id() * files / F.lit(max(ranges, files))).cast("int"))
+    placed = ordering.with_position_in_group(in_files, "file_index")
+    write_shared_containers(placed, output, files, file="file_index", key="temperature")
     return placed.select("file_index", "position", "temperature", "value")
 
 

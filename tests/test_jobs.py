@@ -227,7 +227,7 @@ def test_bucket_sort_positions(spark, data_dir):
         assert all((r.temperature & 0x7FFFFFFF) % 4 == b for r in ordered)
 
 
-@pytest.mark.parametrize("sort", [temperature_index.sort_by_temperature_in_buckets])
+@pytest.mark.parametrize("sort", [temperature_index.sort_by_temperature_in_buckets, temperature_index.sort_by_temperature_total_order])
 def test_each_sorted_file_is_shared_by_several_tasks(spark, data_dir, monkeypatch, sort):
     monkeypatch.setattr(temperature_index, "_SORTED_BYTES", 4_000, raising=False)
     sorted_rows = sort(spark, os.path.join(data_dir, "sf0.001"), 4)
